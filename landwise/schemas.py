@@ -47,3 +47,10 @@ REQUEST_COLUMNS = (
     "street_name", "city", "zip", "county", "x_coords", "y_coords", "lat",
     "long", "location", "council_district", "map_page", "map_tile",
 )
+
+# Quarantined raw lines.
+LINES_RAW = T.StructType([
+    T.StructField("file_name", T.StringType(), True),
+    T.StructField("line_no", T.LongType(), True),
+    T.StructField("raw", T.StringType(), True),
+])
