@@ -84,3 +84,11 @@ def load_exprs(value: Column | str = "value") -> dict[str, Column]:
         "gender": F.when(gender != "", gender),
         "count": F.when(count != "", strict_bigint(count)),
     }
+
+
+def ingest_counts(data: DataFrame) -> DataFrame:
+    """One row: inserted and rejected data lines and their total."""
+    e = ingest_exprs("value")
+    return data.agg(F.count_if(e["accepted"]).alias("inserted"),
+                    F.count_if(~e["accepted"]).alias("rejected")
+                    ).withColumn("total", F.col("inserted") + F.col("rejected"))

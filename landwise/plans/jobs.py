@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from landwise import schemas
 from landwise.functions.dates import year_from_file_name
 from landwise.functions.text import field_count
+from landwise.operators.aggregates import totals_by_key
 from landwise.operators.latest import latest_by_key
 from landwise.operators.names import accepted_rows, load_exprs, validate_name_lines
 from landwise.operators.orders import (
@@ -125,7 +126,7 @@ def copy_and_total(spark: SparkSession, source: DataFrame, copy_table: str, tota
     second rescans the (pruned) input rather than caching it.
     """
     source.write.mode("append").format("parquet").saveAsTable(copy_table)
-    totals = source.groupBy(key).agg(F.sum(value).cast("bigint").alias("total_count"))
+    totals = totals_by_key(source, key, value)
     append(totals.withColumnRenamed(key, "gender"), totals_table, schemas.NAME_TOTALS)
 
 
