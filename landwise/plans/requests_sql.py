@@ -108,3 +108,9 @@ EXPORT_SOURCE_SQL = "SELECT * FROM service_requests"
 EXPORT_REQUESTS_SINCE_SQL = """
 SELECT * FROM service_requests WHERE created_date >= TIMESTAMPTZ '2021-01-01 01:01:01+00'
 """
+
+HOURLY_REQUESTS_SQL = """
+SELECT date_trunc('hour', last_updat_date) AS window_start, CAST(count(*) AS BIGINT) AS feed_rows,
+       CAST(count(DISTINCT unique_key) AS BIGINT) AS requests
+FROM (SELECT DISTINCT unique_key, last_updat_date FROM service_requests) GROUP BY 1
+"""

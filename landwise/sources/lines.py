@@ -32,28 +32,41 @@ def _strip_scheme(c):
     return F.regexp_replace(c, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
 
 
+def raw_text_columns() -> list:
+    """Columns a text scan must carry for ``number_lines``."""
+    return [F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            "value"]
+
+
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file under ``root`` as LF-separated lines with exact line numbers.
-
-    ``file_name`` is the path relative to ``root``.  Line numbers are computed
-    without sorting or windowing per file, so a single huge file is still
-    split across many tasks: within one input split the rows keep file order
-    and ``monotonically_increasing_id`` is contiguous, so a line's number is
-    its offset inside its split plus the number of lines in the earlier splits
-    of the same file.  Only one small row per split crosses a shuffle.
-    Zero-byte files produce no lines.
-    """
+    """Read every file under ``root`` as LF-separated lines with exact line
+    numbers; ``file_name`` is the path relative to ``root``.  Zero-byte files
+    produce no lines.  See ``number_lines``."""
+    root = _absolute(root)
+    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+           .select(*raw_text_columns()))
+    return number_lines(raw, root)
+
+
+def _absolute(root: str) -> str:
     if "://" not in root and not root.startswith("file:"):
-        root = os.path.abspath(root)
-    raw = (
-        spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            "value",
-        )
-        .withColumn("rid", F.monotonically_increasing_id())
-    )
+        return os.path.abspath(root)
+    return root
+
+
+def number_lines(raw: DataFrame, root: str) -> DataFrame:
+    """Number the lines of a (static) text scan carrying path, block_start, value.
+
+    Line numbers are computed without sorting or windowing per file, so a
+    single huge file is still spread over many tasks: within one input split
+    rows keep file order and ``monotonically_increasing_id`` is contiguous,
+    so a line's number is its offset inside its split plus the number of
+    lines in the earlier splits of the same file.  Only one small row per
+    split crosses a shuffle.
+    """
+    root = _absolute(root)
+    raw = raw.withColumn("rid", F.monotonically_increasing_id())
     splits = raw.groupBy("path", "block_start").agg(
         F.min("rid").alias("first_rid"), F.count("*").alias("n"))
     # Lines in the earlier splits of the same file: a running sum over one
