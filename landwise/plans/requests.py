@@ -241,3 +241,54 @@ def requests_by_city_report(spark: SparkSession, root: str) -> DataFrame:
 
 def close_within_sla_report(spark: SparkSession, root: str) -> DataFrame:
     return close_within_sla(_current(spark, root))
+
+
+# Duplicate incidents ----------------------------------------------------------------------
+
+INCIDENT_SECONDS = 3600.0
+INCIDENT_METRES = 100.0
+
+
+def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
+                                max_seconds: float = INCIDENT_SECONDS,
+                                max_metres: float = INCIDENT_METRES) -> DataFrame:
+    """Requests of the same complaint within ``max_seconds`` and
+    ``max_metres`` of each other are linked; incidents are the connected
+    groups of two or more requests, keyed by their smallest unique_key.
+
+    Links come from a space-time grid join (see ``proximity_pairs``).
+    Requests in one fine cell are all linked to each other, so instead of
+    pairing them each is linked to a node for the cell: a crowd of reports
+    at one spot costs one edge per report, not one per pair.
+    """
+    from landwise.operators.components import connected_components
+    from landwise.operators.spatial import proximity_pairs
+
+    pts = (current.where(F.col("created_date").isNotNull() & has_location())
+           .select("unique_key", "complaint", F.unix_micros("created_date").alias("t"), "lat", "long"))
+    pairs = proximity_pairs(pts, "unique_key", "complaint", "t", "lat", "long", max_seconds, max_metres)
+    # Fine-cell membership edges (cells with at least two requests).
+    import math as _math
+    from landwise.operators.spatial import METRES_PER_DEGREE, fine_cell
+    fine_deg = max_metres / _math.sqrt(2) / METRES_PER_DEGREE * 0.99
+    cells = pts.select("unique_key", fine_cell(F.col("complaint"), F.floor(F.col("t") / int(max_seconds * 1e6)),
+                                               F.col("lat"), F.col("long"), fine_deg).alias("cell"))
+    crowded = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    members = cells.join(crowded.select("cell"), "cell")
+
+    def node(kind: int, key) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
+
+    edges = (pairs.select(node(0, F.col("a")).alias("src"), node(0, F.col("b")).alias("dst"))
+             .unionByName(members.select(node(0, F.col("unique_key")).alias("src"),
+                                         node(1, F.col("cell")).alias("dst"))))
+    labels = connected_components(spark, edges)
+    reqs = labels.where(F.col("node.kind") == 0).select(
+        F.col("node.key").alias("unique_key"), F.col("label.key").alias("incident_key"))
+    sizes = reqs.groupBy("incident_key").agg(F.count(F.lit(1)).alias("incident_size"))
+    return (reqs.join(sizes, "incident_key").where(F.col("incident_size") >= 2)
+            .select("unique_key", "incident_key", "incident_size"))
+
+
+def duplicate_request_incidents_report(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_request_incidents(spark, _current(spark, root))

@@ -114,3 +114,23 @@ SELECT date_trunc('hour', last_updat_date) AS window_start, CAST(count(*) AS BIG
        CAST(count(DISTINCT unique_key) AS BIGINT) AS requests
 FROM (SELECT DISTINCT unique_key, last_updat_date FROM service_requests) GROUP BY 1
 """
+
+# Brute force for small inputs: every linked pair, then components by
+# recursive closure over the links.
+DUPLICATE_REQUEST_INCIDENTS_SQL = f"""
+WITH RECURSIVE p AS (
+  SELECT unique_key AS k, complaint AS g, epoch_us(created_date) AS t, lat, long AS lon FROM {_CUR} c
+  WHERE created_date IS NOT NULL AND lat IS NOT NULL AND long IS NOT NULL AND NOT (lat = 0 AND long = 0)
+), e AS (
+  SELECT a.k AS a, b.k AS b FROM p a JOIN p b ON a.g = b.g AND a.k <> b.k
+   AND abs(a.t - b.t) <= 3600000000
+   AND 2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(b.lat - a.lat) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))) <= 100
+), r(k, m) AS (
+  SELECT a, a FROM e
+  UNION
+  SELECT r.k, e.b FROM r JOIN e ON r.m = e.a
+), comp AS (SELECT k, min(m) AS incident_key FROM r GROUP BY k)
+SELECT k AS unique_key, incident_key, CAST(count(*) OVER (PARTITION BY incident_key) AS BIGINT) AS incident_size
+FROM comp
+"""
