@@ -8,6 +8,8 @@ every calendar bucket is computed in UTC regardless of the session zone.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -292,3 +294,36 @@ def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
 
 def duplicate_request_incidents_report(spark: SparkSession, root: str) -> DataFrame:
     return duplicate_request_incidents(spark, _current(spark, root))
+
+
+# Location hot spots -------------------------------------------------------------------------
+
+def request_location_clusters(current: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 40) -> DataFrame:
+    """k hot spots by k-means (Spark ML, k-means|| initialisation, Lloyd
+    iterations on the executors) over the requests' positions as points on
+    the unit sphere, so distances do not shrink towards the poles.  Each
+    request gets its nearest centre, the centre's latitude and longitude,
+    and its great-circle distance to it in metres."""
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    from landwise.operators.spatial import haversine_m
+
+    lat, lon = F.radians("lat"), F.radians("long")
+    pts = current.where(has_location()).select(
+        "unique_key", "complaint", "lat", "long",
+        array_to_vector(F.array(F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))).alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(pts)
+    centres = [(i, math.degrees(math.atan2(c[2], math.hypot(c[0], c[1]))), math.degrees(math.atan2(c[1], c[0])))
+               for i, c in enumerate(model.clusterCenters())]
+    spark = current.sparkSession
+    centre_df = spark.createDataFrame(centres, "cluster int, centre_lat double, centre_long double")
+    assigned = model.transform(pts).select("unique_key", "complaint", "lat", "long", "cluster")
+    # k rows: a broadcast of a size bounded by the parameter k.
+    return assigned.join(F.broadcast(centre_df), "cluster").select(
+        "unique_key", "complaint", "cluster", "centre_lat", "centre_long",
+        haversine_m(F.col("lat"), F.col("long"), F.col("centre_lat"), F.col("centre_long")).alias("distance_m"))
+
+
+def request_location_clusters_report(spark: SparkSession, root: str) -> DataFrame:
+    return request_location_clusters(_current(spark, root))
