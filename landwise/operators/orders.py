@@ -22,11 +22,7 @@ DELIVERED = "delivered"
 SPECIAL_CHARACTERS = "?%&"
 
 
-def order_field_exprs(value: Column | str = "value") -> dict[str, Column]:
-    """Expressions for the twelve cleaned fields plus ``fields`` (raw count)."""
-    value = F.col(value) if isinstance(value, str) else value
-    raw = split_fields(value)
-    clean = split_fields(F.translate(F.lower(value), SPECIAL_CHARACTERS, ""))
+def _fields_from(raw: Column, clean: Column) -> dict[str, Column]:
     out: dict[str, Column] = {"fields": F.size(raw)}
     for i, name in enumerate(ORDER_COLUMNS):
         c = field(clean, i)
@@ -41,6 +37,29 @@ def order_field_exprs(value: Column | str = "value") -> dict[str, Column]:
     return out
 
 
+def order_field_exprs(value: Column | str = "value") -> dict[str, Column]:
+    """Expressions for the twelve cleaned fields plus ``fields`` (raw count)."""
+    value = F.col(value) if isinstance(value, str) else value
+    return _fields_from(split_fields(value), split_fields(F.translate(F.lower(value), SPECIAL_CHARACTERS, "")))
+
+
+def split_once(df: DataFrame, keep: tuple[str, ...], value: str = "value") -> DataFrame:
+    """Split each line once into raw and cleaned field arrays (``_raw``,
+    ``_clean``), behind a one-row generator.
+
+    Without the generator the optimizer pushes later filters on derived
+    fields (a parsed date, the status) below the projection and inlines the
+    whole-line split into every use, re-splitting the line many times per
+    row.  Generator outputs are real attributes, so nothing is inlined past
+    them, and field lookups afterwards are cheap array accesses.
+    """
+    v = F.col(value)
+    arrays = df.select(*keep, F.col(value).alias("_line"), split_fields(v).alias("_raw"),
+                       split_fields(F.translate(F.lower(v), SPECIAL_CHARACTERS, "")).alias("_clean"))
+    cols = [*keep, "_line", "_raw", "_clean"]
+    return arrays.select(F.inline(F.array(F.struct(*cols))))
+
+
 def is_delivered(status: Column | str = "status") -> Column:
     """Exact match after cleaning, no trimming; never null."""
     status = F.col(status) if isinstance(status, str) else status
@@ -53,11 +72,12 @@ def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
     Output: ``keep`` columns, ``raw`` (the line), ``fields``, ``short`` and the
     twelve order columns (null for short lines).
     """
-    exprs = order_field_exprs("value")
+    split = split_once(lines, keep)
+    exprs = _fields_from(F.col("_raw"), F.col("_clean"))
     short = exprs["fields"] < MIN_ORDER_FIELDS
-    return lines.select(
+    return split.select(
         *keep,
-        F.col("value").alias("raw"),
+        F.col("_line").alias("raw"),
         exprs["fields"].alias("fields"),
         short.alias("short"),
         *[F.when(~short, exprs[c]).alias(c) for c in ORDER_COLUMNS],
@@ -66,11 +86,10 @@ def parse_order_lines(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "l
 
 def clean_order_records(data: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Clean records: data lines with at least eleven fields, cleaned and named."""
-    exprs = order_field_exprs("value")
-    return (
-        data.where(exprs["fields"] >= MIN_ORDER_FIELDS)
-        .select(*keep, *[exprs[c].alias(c) for c in ORDER_COLUMNS])
-    )
+    split = split_once(data, keep)
+    exprs = _fields_from(F.col("_raw"), F.col("_clean"))
+    return (split.where(exprs["fields"] >= MIN_ORDER_FIELDS)
+            .select(*keep, *[exprs[c].alias(c) for c in ORDER_COLUMNS]))
 
 
 def route_column(status: Column | str = "status") -> Column:

@@ -12,7 +12,7 @@ import datetime as dt
 import logging
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -153,22 +153,34 @@ def _first_short_line(data: DataFrame):
 
 
 def write_routed(spark: SparkSession, routed: DataFrame, base: str, tables: dict[str, str]) -> dict[str, int]:
-    """Write routed records once, partitioned by route, and expose each
-    route's folder as its table.  One pass over the input feeds every sink;
-    per-route counts are observed during that same write."""
-    obs = Observation(f"routes-{uuid.uuid4().hex[:8]}")
-    counted = routed.observe(obs, *[F.count_if(F.col("route") == r).alias(r) for r in tables])
-    counted.write.mode("append").partitionBy("route").parquet(base)
+    """Write routed records once, partitioned by route and run, and expose
+    each route's folder as its table (partitioned by run).
+
+    One pass over the input feeds every sink.  Each run lands in its own
+    ``run=`` partition, so per-route counts of this run are read from the
+    committed files' Parquet footers, without scanning data again.
+    """
+    run_id = uuid.uuid4().hex
+    (routed.withColumn("run", F.lit(run_id))
+     .write.mode("append").partitionBy("route", "run").parquet(base))
+    counts = {}
     for route, table in tables.items():
-        cols = schemas.ORDERS if route != "quarantine" else schemas.LINES_RAW
-        ensure_external(spark, table, cols, fs.join(base, f"route={route}"))
-    return {r: int(v) for r, v in obs.get.items()}
+        schema = schemas.ORDERS if route != "quarantine" else schemas.LINES_RAW
+        location = fs.join(base, f"route={route}")
+        ensure_external(spark, table, schema, location)
+        part = fs.join(location, f"run={run_id}")
+        if fs.exists(part):
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (run = '{run_id}') LOCATION '{part}'")
+            counts[route] = spark.read.parquet(part).count()
+        else:
+            counts[route] = 0
+    return counts
 
 
 def ensure_external(spark: SparkSession, table: str, schema: T.StructType, location: str) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet LOCATION '{location}'")
-    spark.catalog.refreshTable(table)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, run STRING) USING parquet "
+              f"PARTITIONED BY (run) LOCATION '{location}'")
 
 
 @dataclasses.dataclass
@@ -220,6 +232,7 @@ def read_routed(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(base).select(*ROUTED_COLUMNS)
 
 
+
 # Audited ingest ------------------------------------------------------------------------
 
 def ingest_audit(data: DataFrame, files: DataFrame, run_ts: dt.datetime) -> DataFrame:
