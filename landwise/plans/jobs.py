@@ -22,9 +22,7 @@ from landwise.functions.text import field_count
 from landwise.operators.aggregates import totals_by_key
 from landwise.operators.latest import latest_by_key
 from landwise.operators.names import accepted_rows, load_exprs, validate_name_lines
-from landwise.operators.orders import (
-    MIN_ORDER_FIELDS, is_delivered, order_field_exprs, route_column,
-)
+from landwise.operators.orders import MIN_ORDER_FIELDS, parse_order_lines, route_column
 from landwise.session import new_run_dir
 from landwise.sinks import fs
 from landwise.sinks.files import copy_files, export_since, read_csv, write_csv
@@ -136,15 +134,11 @@ ROUTED_COLUMNS = ("file_name", "line_no", "raw") + schemas.ORDER_COLUMNS + ("rou
 
 
 def _routed(data: DataFrame, quarantine: bool) -> DataFrame:
-    e = order_field_exprs("value")
-    short = e["fields"] < MIN_ORDER_FIELDS
-    route = route_column(e["status"])
+    parsed = parse_order_lines(data)
+    route = route_column("status")
     if quarantine:
-        route = F.when(short, F.lit("quarantine")).otherwise(route)
-    return data.select(
-        "file_name", "line_no", F.col("value").alias("raw"),
-        *[F.when(~short, e[c]).alias(c) for c in schemas.ORDER_COLUMNS],
-        route.alias("route"))
+        route = F.when(F.col("short"), F.lit("quarantine")).otherwise(route)
+    return parsed.select("file_name", "line_no", "raw", *schemas.ORDER_COLUMNS, route.alias("route"))
 
 
 def _first_short_line(data: DataFrame):

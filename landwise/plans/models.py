@@ -33,6 +33,19 @@ def _category(c) -> F.Column:
     return F.when(c.isNull() | (c == ""), F.lit(MISSING)).otherwise(c)
 
 
+def _fit_persisted(pipeline: Pipeline, train: DataFrame):
+    """Fit with the training features persisted (memory, spilling to disk):
+    every indexer and every optimizer pass reads them again, and without it
+    each pass would re-read and re-clean the source."""
+    from pyspark import StorageLevel
+
+    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline.fit(cached)
+    finally:
+        cached.unpersist()
+
+
 # Name gender --------------------------------------------------------------------------------
 
 SUFFIX_LENGTH = 2
@@ -103,7 +116,7 @@ def predict_delivery_status(records: DataFrame, train_before: str = DELIVERY_TRA
                                   outputCol="features"))
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", regParam=0.01,
                                      elasticNetParam=0.0, maxIter=50))
-    model = Pipeline(stages=stages).fit(train)
+    model = _fit_persisted(Pipeline(stages=stages), train)
     return model.transform(score).select(
         "file_name", "line_no", vector_to_array("probability")[1].alias("p_delivered"))
 
@@ -146,7 +159,7 @@ def predict_close_hours(current: DataFrame, train_before: str = CLOSE_TRAIN_BEFO
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"))
     stages.append(LinearRegression(featuresCol="features", labelCol="label", regParam=0.05,
                                    elasticNetParam=0.0, maxIter=50))
-    model = Pipeline(stages=stages).fit(train)
+    model = _fit_persisted(Pipeline(stages=stages), train)
     return model.transform(score).select("unique_key", F.exp("prediction").alias("predicted_hours"))
 
 
