@@ -186,3 +186,14 @@ def test_scheduled_extract_covers_feed_once(spark, sf001):
     feed = service_requests(spark, sf001).where(F.col("created_date").isNotNull())
     assert spark_rows(got.drop("extract")) == spark_rows(feed)
     assert got.select("extract").distinct().count() > 1
+
+
+def test_totals_overflow_is_an_error(spark):
+    from landwise.operators.aggregates import totals_by_key
+    big = 9_223_372_036_854_775_807
+    df = spark.createDataFrame([("F", big), ("F", 1), ("M", None), ("M", 5), ("X", None)],
+                               "gender string, count bigint")
+    with pytest.raises(Exception, match="64-bit"):
+        totals_by_key(df, "gender", "count").collect()
+    ok = totals_by_key(df.where("count IS NULL OR count < 100"), "gender", "count")
+    assert sorted(map(tuple, ok.collect()), key=str) == sorted([("F", 1), ("M", 5), ("X", None)], key=str)
