@@ -32,7 +32,7 @@ def _band_width(band: Column, cell_deg: float, margin_bands: int, poleward: bool
 
 
 def proximity_pairs(points: DataFrame, key: str, group: str, t_us: str, lat: str, lon: str,
-                    max_seconds: float, max_metres: float) -> DataFrame:
+                    max_seconds: float, max_metres: float, t_last_us: str | None = None) -> DataFrame:
     """Pairs (a, b), a < b, of points in the same group whose times differ by
     at most ``max_seconds`` and whose great-circle distance is at most
     ``max_metres``, with the fine-cell id of each point.
@@ -44,25 +44,31 @@ def proximity_pairs(points: DataFrame, key: str, group: str, t_us: str, lat: str
     cell (a cell small enough that any two of its points are linked) are not
     paired: ``fine_cell`` returns that cell so callers can link its points
     through one node.
+
+    A point may stand for several records at one position and in one time
+    bucket: ``t_us`` and ``t_last_us`` are then its first and last time, and
+    two points are close in time when the gap between their intervals is at
+    most ``max_seconds``.
     """
     bucket_us = int(max_seconds * 1_000_000)
+    t_last = F.col(t_last_us) if t_last_us else F.col(t_us)
     coarse_deg = max_metres * 1.12 / METRES_PER_DEGREE
     fine_deg = max_metres / math.sqrt(2) / METRES_PER_DEGREE * 0.99
     p = points.select(
-        F.col(key).alias("k"), F.col(group).alias("g"), F.col(t_us).alias("t"),
+        F.col(key).alias("k"), F.col(group).alias("g"), F.col(t_us).alias("t"), t_last.alias("t2"),
         F.col(lat).alias("lat"), F.col(lon).alias("lon"))
     p = p.withColumn("tb", F.floor(F.col("t") / bucket_us)).withColumn(
         "band", F.floor(F.col("lat") / coarse_deg))
     p = p.withColumn("fine", fine_cell(F.col("g"), F.col("tb"), F.col("lat"), F.col("lon"), fine_deg))
-    home = p.select("k", "g", "t", "lat", "lon", "fine", "tb", "band",
+    home = p.select("k", "g", "t", "t2", "lat", "lon", "fine", "tb", "band",
                     F.floor(F.col("lon") / _band_width(F.col("band"), coarse_deg, 1, True)).alias("cell"))
     offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
-    probe = (p.select("k", "g", "t", "lat", "lon", "fine", "tb", "band",
+    probe = (p.select("k", "g", "t", "t2", "lat", "lon", "fine", "tb", "band",
                       F.explode(offsets).alias("dt"))
              .select("*", F.explode(offsets).alias("db"))
              .withColumn("pband", F.col("band") + F.col("db"))
              .withColumn("pcell0", F.floor(F.col("lon") / _band_width(F.col("pband"), coarse_deg, 1, True)))
-             .select("k", "g", "t", "lat", "lon", "fine", (F.col("tb") + F.col("dt")).alias("ptb"), "pband",
+             .select("k", "g", "t", "t2", "lat", "lon", "fine", (F.col("tb") + F.col("dt")).alias("ptb"), "pband",
                      F.explode(F.array(F.col("pcell0") - 1, F.col("pcell0"), F.col("pcell0") + 1)).alias("pcell")))
     a = probe.alias("a")
     b = home.alias("b")
@@ -70,7 +76,7 @@ def proximity_pairs(points: DataFrame, key: str, group: str, t_us: str, lat: str
                     & (F.col("a.pband") == F.col("b.band")) & (F.col("a.pcell") == F.col("b.cell"))
                     & (F.col("a.k") < F.col("b.k")) & (F.col("a.fine") != F.col("b.fine")))
     close = joined.where(
-        (F.abs(F.col("a.t") - F.col("b.t")) <= bucket_us)
+        (F.greatest(F.col("b.t") - F.col("a.t2"), F.col("a.t") - F.col("b.t2"), F.lit(0)) <= bucket_us)
         & (haversine_m(F.col("a.lat"), F.col("a.lon"), F.col("b.lat"), F.col("b.lon")) <= max_metres))
     return close.select(F.col("a.k").alias("a"), F.col("b.k").alias("b")).distinct()
 

@@ -453,7 +453,8 @@ def scheduled_extract(spark: SparkSession, feed: DataFrame, state_dir: str, expo
 # Each run works in a fresh folder under the shared folder with its own
 # database, and returns what it wrote, read back.
 
-REFERENCE_CUTOFF = dt.datetime(2021, 1, 1, 1, 1, 1, tzinfo=dt.timezone.utc)
+# Cutoff of the since-last-extract request export: 2021-01-01 01:01:01 UTC.
+LAST_EXTRACT_CUTOFF = dt.datetime(2021, 1, 1, 1, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _run_space(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -514,7 +515,7 @@ def export_table_csv_run(spark: SparkSession, root: str) -> DataFrame:
 def export_requests_since_run(spark: SparkSession, root: str) -> DataFrame:
     from landwise.sources.tables import service_requests
     run_dir = new_run_dir(spark, "export_since")
-    return export_requests_since(spark, service_requests(spark, root), F.lit(REFERENCE_CUTOFF),
+    return export_requests_since(spark, service_requests(spark, root), F.lit(LAST_EXTRACT_CUTOFF),
                                  run_dir, _utc_now())
 
 

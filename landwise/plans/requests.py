@@ -259,31 +259,48 @@ def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
     groups of two or more requests, keyed by their smallest unique_key.
 
     Links come from a space-time grid join (see ``proximity_pairs``).
-    Requests in one fine cell are all linked to each other, so instead of
-    pairing them each is linked to a node for the cell: a crowd of reports
-    at one spot costs one edge per report, not one per pair.
+    Requests that share complaint, exact position and time bucket are
+    collapsed into one spot first, and spots in one fine cell are linked to
+    a node for the cell instead of to each other, so a crowd of reports at
+    one place costs one edge per report, not one per pair.
     """
     from landwise.operators.components import connected_components
     from landwise.operators.spatial import proximity_pairs
 
+    bucket_us = int(max_seconds * 1_000_000)
     pts = (current.where(F.col("created_date").isNotNull() & has_location())
            .select("unique_key", "complaint", F.unix_micros("created_date").alias("t"), "lat", "long"))
-    pairs = proximity_pairs(pts, "unique_key", "complaint", "t", "lat", "long", max_seconds, max_metres)
-    # Fine-cell membership edges (cells with at least two requests).
+    # Requests with one complaint at one exact position in one time bucket
+    # are all linked: collapse them into one spot carrying its first and
+    # last time.  A crowd of reports at one address becomes one spot.
+    spot_key = ["complaint", "lat", "long", F.floor(F.col("t") / bucket_us).alias("tb")]
+    spots = pts.groupBy(*spot_key).agg(
+        F.min("unique_key").alias("spot"), F.min("t").alias("t"), F.max("t").alias("t_last"),
+        F.count(F.lit(1)).alias("n"))
+    pairs = proximity_pairs(spots, "spot", "complaint", "t", "lat", "long", max_seconds, max_metres,
+                            t_last_us="t_last")
+    in_spot = (pts.withColumn("tb", F.floor(F.col("t") / bucket_us))
+               .join(spots.where(F.col("n") > 1).select("complaint", "lat", "long", "tb", "spot"),
+                     ["complaint", "lat", "long", "tb"])
+               .where(F.col("unique_key") != F.col("spot"))
+               .select("unique_key", "spot"))
+    # Spots in one fine cell are all linked too: tie them through a cell node.
     import math as _math
     from landwise.operators.spatial import METRES_PER_DEGREE, fine_cell
     fine_deg = max_metres / _math.sqrt(2) / METRES_PER_DEGREE * 0.99
-    cells = pts.select("unique_key", fine_cell(F.col("complaint"), F.floor(F.col("t") / int(max_seconds * 1e6)),
-                                               F.col("lat"), F.col("long"), fine_deg).alias("cell"))
-    crowded = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    members = cells.join(crowded.select("cell"), "cell")
+    cells = spots.select("spot", fine_cell(F.col("complaint"), F.col("tb"), F.col("lat"), F.col("long"),
+                                           fine_deg).alias("cell"))
+    crowded = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
+    cell_members = cells.join(crowded.select("cell"), "cell")
 
     def node(kind: int, key) -> F.Column:
         return F.struct(F.lit(kind).alias("kind"), key.alias("key"))
 
     edges = (pairs.select(node(0, F.col("a")).alias("src"), node(0, F.col("b")).alias("dst"))
-             .unionByName(members.select(node(0, F.col("unique_key")).alias("src"),
-                                         node(1, F.col("cell")).alias("dst"))))
+             .unionByName(in_spot.select(node(0, F.col("unique_key")).alias("src"),
+                                         node(0, F.col("spot")).alias("dst")))
+             .unionByName(cell_members.select(node(0, F.col("spot")).alias("src"),
+                                              node(1, F.col("cell")).alias("dst"))))
     labels = connected_components(spark, edges)
     reqs = labels.where(F.col("node.kind") == 0).select(
         F.col("node.key").alias("unique_key"), F.col("label.key").alias("incident_key"))

@@ -59,6 +59,13 @@ def test_incidents_match_brute_force(spark):
     for i in range(6):
         points.append((f"chain{i}", "Pothole", base + dt.timedelta(hours=20, minutes=50 * i),
                        41.6 + i * 90 / 111_195, -93.6))
+    # One spot reported every 25 minutes for five hours, and a second spot
+    # 60 m away reported twice.
+    for i in range(12):
+        points.append((f"spot{i:02d}", "Noise", base + dt.timedelta(hours=30, minutes=25 * i), 41.7, -93.7))
+    for i in range(2):
+        points.append((f"near{i}", "Noise", base + dt.timedelta(hours=34, minutes=10 * i),
+                       41.7 + 60 / 111_195, -93.7))
     rows = []
     for k, g, t, lat, lon in points:
         row = dict.fromkeys(REQUEST_COLUMNS)
@@ -75,3 +82,4 @@ def test_incidents_match_brute_force(spark):
     want = _brute(points)
     assert got == want
     assert want["chain5"] == ("chain0", 6) and want["crowd039"] == ("crowd000", 40)
+    assert want["spot11"] == ("near0", 14)

@@ -114,7 +114,7 @@ def test_export_round_trip_keeps_hard_values(spark, tmp_path):
 
 
 def test_export_since_is_inclusive_and_fails_if_folder_exists(spark, tmp_path):
-    cut = jobs.REFERENCE_CUTOFF
+    cut = jobs.LAST_EXTRACT_CUTOFF
     rows = [(cut - dt.timedelta(microseconds=1),), (cut,), (dt.datetime(2020, 12, 31, 20, 1, 1,
              tzinfo=dt.timezone(dt.timedelta(hours=-5))),), (None,)]
     df = spark.createDataFrame(rows, "created_date timestamp")
