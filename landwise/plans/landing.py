@@ -93,3 +93,14 @@ def order_field_count_profile_report(spark: SparkSession, root: str) -> DataFram
 
 def file_birth_totals_by_year_report(spark: SparkSession, root: str) -> DataFrame:
     return file_birth_totals_by_year(name_file_lines(spark, root), landing_files(spark, root))
+
+
+def name_reject_reasons(name_lines: DataFrame) -> DataFrame:
+    """Rejected name-file data lines per file and reason: where an ingest's
+    quarantine comes from."""
+    return (rejected_rows(data_lines(name_lines))
+            .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines")))
+
+
+def name_reject_reasons_report(spark: SparkSession, root: str) -> DataFrame:
+    return name_reject_reasons(name_file_lines(spark, root))

@@ -49,3 +49,11 @@ SELECT CAST(regexp_extract(file_name, 'yob([0-9]{{4}})', 1) AS INT) AS year, f[2
 FROM {_NAME_FIELDS} n WHERE {_ACCEPTED} AND file_name NOT IN (SELECT file_name FROM copies)
 GROUP BY 1, 2
 """
+
+NAME_REJECT_REASONS_SQL = f"""
+SELECT file_name,
+       CASE WHEN len(f) < 3 THEN 'fewer than 3 fields' WHEN f[1] = '' THEN 'empty name'
+            WHEN f[2] = '' THEN 'empty gender' ELSE 'count is not a 64-bit integer' END AS reason,
+       CAST(count(*) AS BIGINT) AS lines
+FROM {_NAME_FIELDS} n WHERE NOT coalesce({_ACCEPTED}, false) GROUP BY 1, 2
+"""

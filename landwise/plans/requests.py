@@ -344,3 +344,17 @@ def request_location_clusters(current: DataFrame, k: int = 8, seed: int = 7, max
 
 def request_location_clusters_report(spark: SparkSession, root: str) -> DataFrame:
     return request_location_clusters(_current(spark, root))
+
+
+def requests_by_channel(current: DataFrame) -> DataFrame:
+    """Current requests per intake channel (source, null its own group) and
+    status, with the share of the channel's requests in each status."""
+    per = current.groupBy("source", "status").agg(F.count(F.lit(1)).alias("requests")).alias("p")
+    totals = per.groupBy(F.col("source").alias("_source")).agg(F.sum("requests").alias("_total"))
+    return per.join(totals, F.col("p.source").eqNullSafe(F.col("_source"))).select(
+        F.col("p.source").alias("source"), "status", "requests",
+        (F.col("requests") / F.col("_total")).alias("share"))
+
+
+def requests_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    return requests_by_channel(_current(spark, root))

@@ -134,3 +134,9 @@ WITH RECURSIVE p AS (
 SELECT k AS unique_key, incident_key, CAST(count(*) OVER (PARTITION BY incident_key) AS BIGINT) AS incident_size
 FROM comp
 """
+
+REQUESTS_BY_CHANNEL_SQL = f"""
+SELECT source, status, CAST(count(*) AS BIGINT) AS requests,
+       count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
+FROM {_CUR} c GROUP BY source, status
+"""

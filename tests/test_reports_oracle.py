@@ -52,6 +52,8 @@ CASES = [
     (requests.requests_by_city_report, requests_sql.REQUESTS_BY_CITY_SQL, None),
     (requests.close_within_sla_report, requests_sql.CLOSE_WITHIN_SLA_SQL, None),
     (requests.daily_open_backlog_report, requests_sql.DAILY_OPEN_BACKLOG_SQL, None),
+    (requests.requests_by_channel_report, requests_sql.REQUESTS_BY_CHANNEL_SQL, None),
+    (landing.name_reject_reasons_report, landing_sql.NAME_REJECT_REASONS_SQL, None),
 ]
 
 
