@@ -26,7 +26,7 @@ from landwise.operators.orders import MIN_ORDER_FIELDS, parse_order_lines, route
 from landwise.session import new_run_dir
 from landwise.sinks import fs
 from landwise.sinks.files import copy_files, export_since, read_csv, write_csv
-from landwise.sinks.tables import append, conform, ensure_namespace, ensure_table, replace_atomically
+from landwise.sinks.tables import append, ensure_namespace, ensure_table, replace_atomically
 from landwise.sources.lines import data_lines
 
 log = logging.getLogger(__name__)

@@ -14,6 +14,7 @@ def _write(path, text):
 
 
 def test_load_skips_header_and_counts_table(spark, tmp_path):
+    # Made-up name file for the test.
     _write(tmp_path / "in" / "yob1880.csv", "Name,Gender,Count\nMary,F,7065\nNan,F,5\nJohn,M,9655\n")
     spark.sql("CREATE DATABASE IF NOT EXISTS landwise_csv")
     assert load_csv_table(spark, str(tmp_path / "in"), "landwise_csv.t1", NAMES, skip_rows=1) == 3

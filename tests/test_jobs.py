@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from landwise.plans import jobs, jobs_sql, names_sql, orders_sql, requests_sql
 from landwise.sinks import fs
-from landwise.sinks.files import read_csv, run_stamp
-from landwise.sources.tables import food_order_lines, landing_files, name_counts, name_file_lines, service_requests
+from landwise.sinks.files import run_stamp
+from landwise.sources.tables import food_order_lines, landing_files, name_file_lines, service_requests
 from tests.compare import assert_same, duck_rows, spark_rows
 
 
@@ -37,6 +37,7 @@ def test_copy_and_total_writes_copy_and_totals(spark, duck, sf001):
 
 
 def test_copy_and_total_appends_again(spark):
+    # Made-up name rows for the test.
     src = spark.createDataFrame([("Ada", "F", 3, 1900), ("Ada", "F", 3, 1900), ("Bo", None, None, 1900)],
                                 "name string, gender string, count bigint, year int")
     db = "landwise_copy_total_again"
