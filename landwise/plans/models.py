@@ -33,6 +33,12 @@ def _category(c) -> F.Column:
     return F.when(c.isNull() | (c == ""), F.lit(MISSING)).otherwise(c)
 
 
+def _indexer(cats: list[str]) -> StringIndexer:
+    """One indexer for all categorical columns: their labels are counted in
+    a single pass.  Categories unseen in training get their own index."""
+    return StringIndexer(inputCols=cats, outputCols=[f"{c}_ix" for c in cats], handleInvalid="keep")
+
+
 def _fit_persisted(pipeline: Pipeline, train: DataFrame):
     """Fit with the training features persisted (memory, spilling to disk):
     every indexer and every optimizer pass reads them again, and without it
@@ -109,7 +115,7 @@ def predict_delivery_status(records: DataFrame, train_before: str = DELIVERY_TRA
     train = feats.where(is_train)
     score = feats.where(~is_train)
     cats = ["restaurant", "mode", "hour"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages = [_indexer(cats)]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats] + ["log_amount", "no_amount", "dishes"],
@@ -153,7 +159,7 @@ def predict_close_hours(current: DataFrame, train_before: str = CLOSE_TRAIN_BEFO
     train = feats.where(F.col("created_date") < cutoff)
     score = feats.where(F.col("created_date") >= cutoff)
     cats = ["complaint", "source", "district", "city_key", "zip", "hour", "dow"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in cats]
+    stages = [_indexer(cats)]
     stages.append(OneHotEncoder(inputCols=[f"{c}_ix" for c in cats], outputCols=[f"{c}_oh" for c in cats],
                                 handleInvalid="keep"))
     stages.append(VectorAssembler(inputCols=[f"{c}_oh" for c in cats], outputCol="features"))
