@@ -16,12 +16,28 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer input splits than the
+    cluster's default parallelism.
+
+    Line tables feed CPU-heavy parsing (splitting, regular expressions), and
+    a small table stored in one or two row groups would otherwise be parsed
+    by one or two tasks.  A large input already has more splits than cores
+    and is returned unchanged, so no shuffle is added at scale.  Filters and
+    column pruning still reach the scan below the repartition.
+    """
+    target = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def name_file_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "name_file_lines")
+    return spread(spark, read_table(spark, root, "name_file_lines"))
 
 
 def food_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "food_order_lines")
+    return spread(spark, read_table(spark, root, "food_order_lines"))
 
 
 def name_counts(spark: SparkSession, root: str) -> DataFrame:
