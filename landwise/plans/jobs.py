@@ -323,16 +323,44 @@ def upsert_name_counts(spark: SparkSession, target_table: str, lines: DataFrame,
     return spark.table(target_table)
 
 
-def merge_request_batch(spark: SparkSession, state_table: str, batch: DataFrame, base_location: str) -> None:
+STATE_BUCKETS = 64
+
+
+def _state_bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def merge_request_batch(spark: SparkSession, state_table: str, batch: DataFrame, base_location: str,
+                        buckets: int = STATE_BUCKETS) -> None:
     """Merge one feed batch into the current-state table: a row replaces the
-    stored row of its request only if it was written later.  Latest-wins is
-    idempotent, so merging a batch again changes nothing."""
+    stored row of its request only if it was written later.
+
+    The state is partitioned into hash buckets of the request id.  A batch
+    reads and rewrites only the buckets it touches: the merged rows of those
+    buckets are written to a fresh folder, and each bucket's partition is
+    then pointed at its new folder, one atomic catalog update per bucket.
+    Latest-wins is idempotent, so merging a batch again changes nothing and
+    re-merging after a stop between bucket swaps completes the merge.
+    """
     cols = list(schemas.REQUEST_COLUMNS)
-    incoming = batch.select(*cols)
-    if spark.catalog.tableExists(state_table):
-        incoming = spark.table(state_table).select(*cols).unionByName(incoming)
-    replace_atomically(spark, latest_by_key(incoming, ["unique_key"], ["last_updat_date"]),
-                       state_table, base_location)
+    incoming = batch.select(*cols).withColumn("bucket", _state_bucket("unique_key", buckets))
+    if not spark.catalog.tableExists(state_table):
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in batch.select(*cols).schema.fields)
+        spark.sql(f"CREATE TABLE {state_table} ({ddl}, bucket INT) USING parquet PARTITIONED BY (bucket) "
+                  f"LOCATION '{fs.join(base_location, 'initial')}'")
+    # The touched bucket ids: at most ``buckets`` small integers.
+    touched = sorted(r.bucket for r in incoming.select("bucket").distinct().collect())
+    if not touched:
+        return
+    current = spark.table(state_table).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
+    merged = latest_by_key(current.unionByName(incoming), ["unique_key"], ["last_updat_date"])
+    version = fs.join(base_location, f"version-{uuid.uuid4().hex[:12]}")
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(version)
+    for b in touched:
+        part = fs.join(version, f"bucket={b}")
+        spark.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS PARTITION (bucket = {b}) LOCATION '{part}'")
+        spark.sql(f"ALTER TABLE {state_table} PARTITION (bucket = {b}) SET LOCATION '{part}'")
+    spark.catalog.refreshTable(state_table)
 
 
 def upsert_request_states(spark: SparkSession, feed: DataFrame, state_table: str, base_location: str,
@@ -348,7 +376,7 @@ def upsert_request_states(spark: SparkSession, feed: DataFrame, state_table: str
             batch = ordered.where((F.col("_file") == f) & (F.col("_row") >= b * step)
                                   & (F.col("_row") < (b + 1) * step))
             merge_request_batch(spark, state_table, batch, base_location)
-    return spark.table(state_table)
+    return spark.table(state_table).select(*schemas.REQUEST_COLUMNS)
 
 
 # Requests quarantine -------------------------------------------------------------------

@@ -162,6 +162,9 @@ def test_request_batch_remerge_changes_nothing(spark, sf001, tmp_path):
     once = spark_rows(spark.table(table))
     jobs.merge_request_batch(spark, table, half, str(tmp_path))
     assert spark_rows(spark.table(table)) == once
+    # A late batch of old rows touches only its own buckets and changes nothing.
+    jobs.merge_request_batch(spark, table, feed.limit(5), str(tmp_path))
+    assert spark_rows(spark.table(table)) == once
 
 
 def test_quarantine_invalid_requests_matches_sql(spark, duck, sf001):
