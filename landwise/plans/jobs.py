@@ -323,7 +323,7 @@ def upsert_name_counts(spark: SparkSession, target_table: str, lines: DataFrame,
     return spark.table(target_table)
 
 
-STATE_BUCKETS = 64
+STATE_BUCKETS = 16
 
 
 def _state_bucket(key: str, buckets: int) -> F.Column:
@@ -356,10 +356,15 @@ def merge_request_batch(spark: SparkSession, state_table: str, batch: DataFrame,
     merged = latest_by_key(current.unionByName(incoming), ["unique_key"], ["last_updat_date"])
     version = fs.join(base_location, f"version-{uuid.uuid4().hex[:12]}")
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(version)
+    existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {state_table}").collect()}
+    new = [b for b in touched if b not in existing]
+    if new:
+        specs = " ".join(f"PARTITION (bucket = {b}) LOCATION '{fs.join(version, f'bucket={b}')}'" for b in new)
+        spark.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS {specs}")
     for b in touched:
-        part = fs.join(version, f"bucket={b}")
-        spark.sql(f"ALTER TABLE {state_table} ADD IF NOT EXISTS PARTITION (bucket = {b}) LOCATION '{part}'")
-        spark.sql(f"ALTER TABLE {state_table} PARTITION (bucket = {b}) SET LOCATION '{part}'")
+        if b in existing:
+            spark.sql(f"ALTER TABLE {state_table} PARTITION (bucket = {b}) "
+                      f"SET LOCATION '{fs.join(version, f'bucket={b}')}'")
     spark.catalog.refreshTable(state_table)
 
 
