@@ -41,7 +41,13 @@ def exact_lower_quantile(df: DataFrame, group: Sequence[str], value: str, q: flo
                          out: str, accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Per group, the value at position ceil(q * n) of the ascending order
     (the lower median for q = 0.5).  Null values are ignored."""
-    data = df.where(F.col(value).isNotNull()).select(*group, value)
+    from landwise.session import ensure_checkpoint_dir
+
+    # The algorithm reads its input several times: materialize the two
+    # needed columns once in the shared checkpoint folder so the upstream
+    # plan (a scan and aggregation) runs once, and retries read the copy.
+    ensure_checkpoint_dir(df.sparkSession)
+    data = df.where(F.col(value).isNotNull()).select(*group, value).checkpoint()
     eps = 2.0 / accuracy
     lo_q, hi_q = q - eps, q + eps
     stats = data.groupBy(*group).agg(
