@@ -267,9 +267,15 @@ def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
     from landwise.operators.components import connected_components
     from landwise.operators.spatial import proximity_pairs
 
+    from landwise.session import ensure_checkpoint_dir
+
     bucket_us = int(max_seconds * 1_000_000)
+    # Located requests feed several branches below; materialize them once so
+    # the feed is read and reduced to current state a single time.
+    ensure_checkpoint_dir(spark)
     pts = (current.where(F.col("created_date").isNotNull() & has_location())
-           .select("unique_key", "complaint", F.unix_micros("created_date").alias("t"), "lat", "long"))
+           .select("unique_key", "complaint", F.unix_micros("created_date").alias("t"), "lat", "long")
+           ).checkpoint()
     # Requests with one complaint at one exact position in one time bucket
     # are all linked: collapse them into one spot carrying its first and
     # last time.  A crowd of reports at one address becomes one spot.
