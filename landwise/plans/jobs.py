@@ -53,6 +53,7 @@ def load_name_files(spark: SparkSession, lines: DataFrame, files: DataFrame, tab
     Per-file outcomes come from one aggregation; the rows of loaded files are
     appended with one write; the table's total row count is returned.
     """
+    database = database or (table.rsplit(".", 1)[0] if "." in table else None)
     if database:
         ensure_namespace(spark, database, location)
     e = load_exprs("value")

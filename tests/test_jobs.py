@@ -89,8 +89,8 @@ def test_load_name_files_refuses_whole_file(spark):
         ("f3", 1, "Name,Gender,Count"),
     ], "file_name string, line_no bigint, value string")
     files = spark.createDataFrame([("f1",), ("f2",), ("f3",), ("f4",)], "file_name string")
-    spark.sql("CREATE DATABASE IF NOT EXISTS landwise_load_unit")
     rep = jobs.load_name_files(spark, lines, files, "landwise_load_unit.names")
+    assert spark.catalog.databaseExists("landwise_load_unit")
     got = {r.file_name: (r.status, r.rows, r.first_bad_line) for r in rep.files.collect()}
     assert got == {"f1": ("loaded", 2, None), "f2": ("refused", 0, 3), "f3": ("loaded", 0, None),
                    "f4": ("loaded", 0, None)}
