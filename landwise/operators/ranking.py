@@ -42,7 +42,7 @@ def top_k_with_ties(df: DataFrame, group: Sequence[str], value: str, k: int,
     ``salt_of`` names a column that spreads a group's rows over sub-groups
     (for example the row's own key).
     """
-    salt = (F.abs(F.xxhash64(F.col(salt_of))) % salt_buckets).alias("_salt")
+    salt = F.pmod(F.xxhash64(F.col(salt_of)), F.lit(salt_buckets)).alias("_salt")
     salted = df.select("*", salt)
     local = Window.partitionBy(*group, "_salt").orderBy(F.col(value).desc())
     survivors = salted.withColumn("_local", F.rank().over(local)).where(F.col("_local") <= k)
