@@ -416,19 +416,32 @@ def resumable_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, ou
     accepted_path = fs.join(out_dir, "accepted")
     audit_path = fs.join(out_dir, "audit")
     progress_path = fs.join(out_dir, "progress")
-    listed = files.select("file_name", "arrived_at")
+    listed = files.select("file_name", F.unix_micros("arrived_at").alias("arrived_us"))
     if fs.exists(progress_path):
         listed = listed.join(spark.read.parquet(progress_path).select("file_name"), "file_name", "left_anti")
-    # The pending listing (one small row per file) drives the batches.
-    pending = [r.file_name for r in listed.orderBy("arrived_at", "file_name").select("file_name").collect()]
+    # Batches are consecutive arrival-time ranges.  Only the range bounds
+    # (one value per batch) reach the driver, never the file listing; a
+    # file's exactly-once outcome rests on its own marker, not on which
+    # batch it falls in.
+    stats = listed.agg(F.count(F.lit(1)).alias("n"), F.max("arrived_us").alias("last")).first()
+    n_batches = -(-stats.n // files_per_batch) if stats.n else 0
+    bounds: list[int] = []
+    if n_batches > 1:
+        qs = [i / n_batches for i in range(1, n_batches)]
+        bounds = sorted(set(listed.agg(F.percentile_approx("arrived_us", qs, 10_000)).first()[0]))
+    edges = [None, *bounds, None]
     data = data_lines(lines)
     done = 0
-    for start in range(0, len(pending), files_per_batch):
+    for lo, hi in zip(edges[:-1], edges[1:]):
         if max_batches is not None and done >= max_batches:
             break
-        batch_files = spark.createDataFrame([(f,) for f in pending[start:start + files_per_batch]],
-                                            "file_name string")
-        batch_data = data.join(F.broadcast(batch_files), "file_name", "left_semi")
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("arrived_us") > F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("arrived_us") <= F.lit(hi))
+        batch_files = listed.where(cond).select("file_name")
+        batch_data = data.join(batch_files, "file_name", "left_semi")
         tagged = validate_name_lines(batch_data)
         (tagged.where("accepted").select("name", "gender", "count", F.col("file_name").alias("source_file"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
