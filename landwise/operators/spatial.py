@@ -11,6 +11,12 @@ EARTH_RADIUS_M = 6_371_008.8
 METRES_PER_DEGREE = EARTH_RADIUS_M * math.pi / 180.0
 
 
+def fine_cell_degrees(max_metres: float) -> float:
+    """Side of a fine cell in degrees of latitude: its diagonal stays under
+    ``max_metres`` (with 1% margin), so any two points in it are within it."""
+    return max_metres / math.sqrt(2) / METRES_PER_DEGREE * 0.99
+
+
 def haversine_m(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = p2 - p1, F.radians(lon2) - F.radians(lon1)
@@ -53,7 +59,7 @@ def proximity_pairs(points: DataFrame, key: str, group: str, t_us: str, lat: str
     bucket_us = int(max_seconds * 1_000_000)
     t_last = F.col(t_last_us) if t_last_us else F.col(t_us)
     coarse_deg = max_metres * 1.12 / METRES_PER_DEGREE
-    fine_deg = max_metres / math.sqrt(2) / METRES_PER_DEGREE * 0.99
+    fine_deg = fine_cell_degrees(max_metres)
     p = points.select(
         F.col(key).alias("k"), F.col(group).alias("g"), F.col(t_us).alias("t"), t_last.alias("t2"),
         F.col(lat).alias("lat"), F.col(lon).alias("lon"))

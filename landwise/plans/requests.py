@@ -291,9 +291,7 @@ def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
                .where(F.col("unique_key") != F.col("spot"))
                .select("unique_key", "spot"))
     # Spots in one fine cell are all linked too: tie them through a cell node.
-    import math as _math
-    from landwise.operators.spatial import METRES_PER_DEGREE, fine_cell
-    fine_deg = max_metres / _math.sqrt(2) / METRES_PER_DEGREE * 0.99
+    fine_deg = fine_cell_degrees(max_metres)
     cells = spots.select("spot", fine_cell(F.col("complaint"), F.col("tb"), F.col("lat"), F.col("long"),
                                            fine_deg).alias("cell"))
     crowded = cells.groupBy("cell").agg(F.count(F.lit(1)).alias("c")).where(F.col("c") > 1)
