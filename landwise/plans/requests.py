@@ -265,7 +265,7 @@ def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
     one place costs one edge per report, not one per pair.
     """
     from landwise.operators.components import connected_components
-    from landwise.operators.spatial import proximity_pairs
+    from landwise.operators.spatial import fine_cell, fine_cell_degrees, proximity_pairs
 
     from landwise.session import ensure_checkpoint_dir
 
