@@ -93,6 +93,8 @@ def load_csv_table(spark: SparkSession, path: str, table: str, schema: T.StructT
     """
     from landwise.sources.lines import read_text_lines
 
+    if "." in table:
+        ensure_namespace(spark, table.rsplit(".", 1)[0])
     lines = read_text_lines(spark, path).where(F.col("line_no") > skip_rows)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parsed = lines.select(F.from_csv("value", ddl, {"mode": "FAILFAST"}).alias("r")).select("r.*")
@@ -285,10 +287,13 @@ def archive_files(spark: SparkSession, files: DataFrame, source_root: str, archi
 
 # Exports -------------------------------------------------------------------------------
 
-def export_table(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Export every row as CSV shards with a header, and read them back."""
-    write_csv(df, path)
-    return read_csv(spark, path, df.schema)
+def export_table(spark: SparkSession, df: DataFrame, path: str,
+                 header: list[str] | None = None) -> DataFrame:
+    """Export every row as CSV shards with a header, and read them back with
+    the table's schema.  ``header`` relabels the columns (same length)."""
+    write_csv(df, path, header=header)
+    back = read_csv(spark, path, df.toDF(*header).schema if header else df.schema)
+    return back.toDF(*df.columns) if header else back
 
 
 def export_requests_since(spark: SparkSession, df: DataFrame, cutoff, root: str,

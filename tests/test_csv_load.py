@@ -16,7 +16,6 @@ def _write(path, text):
 def test_load_skips_header_and_counts_table(spark, tmp_path):
     # Made-up name file for the test.
     _write(tmp_path / "in" / "yob1880.csv", "Name,Gender,Count\nMary,F,7065\nNan,F,5\nJohn,M,9655\n")
-    spark.sql("CREATE DATABASE IF NOT EXISTS landwise_csv")
     assert load_csv_table(spark, str(tmp_path / "in"), "landwise_csv.t1", NAMES, skip_rows=1) == 3
     assert load_csv_table(spark, str(tmp_path / "in"), "landwise_csv.t1", NAMES, skip_rows=1) == 6
     assert {r["name"] for r in spark.table("landwise_csv.t1").collect()} == {"Mary", "Nan", "John"}
@@ -37,3 +36,15 @@ def test_null_required_column_fails(spark, tmp_path):
         load_csv_table(spark, str(tmp_path / "in"), "landwise_csv.t3", NAMES)
     schema = T.StructType([T.StructField("name", T.StringType(), True), *NAMES.fields[1:]])
     assert load_csv_table(spark, str(tmp_path / "in"), "landwise_csv.t4", schema) == 2
+
+
+def test_export_header_override(spark, tmp_path):
+    from landwise.plans.jobs import export_table
+
+    df = spark.createDataFrame([("Ada", "F", 3)], "name string, gender string, count bigint")
+    back = export_table(spark, df, str(tmp_path / "out"), header=["Name", "Gender", "Count"])
+    assert back.collect() == df.collect()
+    first = next((tmp_path / "out").glob("*.csv")).read_text(encoding="utf-8").splitlines()[0]
+    assert first == "Name,Gender,Count"
+    with pytest.raises(ValueError):
+        export_table(spark, df, str(tmp_path / "bad"), header=["Name"])
