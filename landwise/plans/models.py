@@ -65,10 +65,14 @@ def predict_gender_from_name(names: DataFrame, prior_weight: float = 1.0) -> Dat
     and failing that the overall share.  These are grouped sums joined back
     by key, so the model scales with the data.
     """
+    from landwise.session import ensure_checkpoint_dir
+
     train = names.where(F.col("gender").isin("F", "M") & (F.col("count") > 0))
+    # One row per trained name, read by three branches below: computed once.
+    ensure_checkpoint_dir(names.sparkSession)
     per_name = train.groupBy("name").agg(
         F.sum(F.when(F.col("gender") == "F", F.col("count")).otherwise(0)).alias("f"),
-        F.sum("count").alias("n"))
+        F.sum("count").alias("n")).checkpoint()
     suffix = F.lower(F.substring(F.col("name"), -SUFFIX_LENGTH, SUFFIX_LENGTH))
     per_suffix = per_name.groupBy(suffix.alias("suffix")).agg(
         F.sum("f").alias("sf"), F.sum("n").alias("sn"))
