@@ -41,8 +41,10 @@ def raw_text_columns() -> list:
 
 def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read every file under ``root`` as LF-separated lines with exact line
-    numbers; ``file_name`` is the path relative to ``root``.  Zero-byte files
-    produce no lines.  See ``number_lines``."""
+    numbers; ``file_name`` is the path relative to ``root``.  Only LF ends a
+    line (a CR stays in the value).  A UTF-8 byte-order mark at the start of
+    a file is dropped by the line reader, so it is not part of line 1.
+    Zero-byte files produce no lines.  See ``number_lines``."""
     root = _absolute(root)
     raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
            .select(*raw_text_columns()))

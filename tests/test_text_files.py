@@ -33,3 +33,11 @@ def test_data_lines_drop_only_line_one(spark):
                                   "file_name string, line_no bigint, value string")
     got = sorted(map(tuple, data_lines(lines).collect()))
     assert got == [("f", 2, "h"), ("f", 3, "")]
+
+
+def test_lines_split_on_lf_only(spark, tmp_path):
+    (tmp_path / "d").mkdir()
+    (tmp_path / "d" / "f.csv").write_bytes("﻿h\r\na\rb\n\n c \n".encode("utf-8"))
+    got = sorted((r.line_no, r.value) for r in read_text_lines(spark, str(tmp_path / "d")).collect())
+    # A byte-order mark at the start of a file is not part of line 1.
+    assert got == [(1, "h\r"), (2, "a\rb"), (3, ""), (4, " c ")]
