@@ -184,7 +184,9 @@ def predict_delivery_status_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def predict_close_hours_report(spark: SparkSession, root: str) -> DataFrame:
-    return predict_close_hours(current_requests(service_requests(spark, root)))
+    return predict_close_hours(current_requests(
+        service_requests(spark, root), "complaint", "source", "council_district", "city", "zip",
+        "created_date", "close_date"))
 
 
 def roc_auc(scored: DataFrame, score_col: str, label_col: str) -> float:

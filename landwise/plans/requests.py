@@ -25,9 +25,16 @@ CLOSED_STATUSES = ("Closed", "Duplicate (closed)")
 SLA_HOURS = 48
 
 
-def current_requests(feed: DataFrame) -> DataFrame:
-    """Per request id, its row with the greatest last_updat_date, unchanged."""
-    return latest_by_key(feed.select(*REQUEST_COLUMNS), ["unique_key"], ["last_updat_date"])
+def current_requests(feed: DataFrame, *columns: str) -> DataFrame:
+    """Per request id, its row with the greatest last_updat_date, unchanged.
+
+    ``columns`` limits the row to what a report uses (all 22 by default).
+    The latest row is picked with a struct of the row, which the optimizer
+    cannot prune afterwards, so the projection must come first: it keeps
+    the scan and the shuffle to the needed columns.
+    """
+    keep = list(dict.fromkeys(["unique_key", "last_updat_date", *(columns or REQUEST_COLUMNS)]))
+    return latest_by_key(feed.select(*keep), ["unique_key"], ["last_updat_date"])
 
 
 def requests_by_complaint(current: DataFrame) -> DataFrame:
@@ -189,8 +196,8 @@ def close_within_sla(current: DataFrame, hours: int = SLA_HOURS) -> DataFrame:
 
 # Report entry points over a table folder --------------------------------------------------
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return current_requests(service_requests(spark, root))
+def _current(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    return current_requests(service_requests(spark, root), *columns)
 
 
 def latest_request_state_report(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +205,7 @@ def latest_request_state_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def requests_by_complaint_report(spark: SparkSession, root: str) -> DataFrame:
-    return requests_by_complaint(_current(spark, root))
+    return requests_by_complaint(_current(spark, root, "complaint", "status"))
 
 
 def monthly_request_volume_report(spark: SparkSession, root: str) -> DataFrame:
@@ -206,23 +213,23 @@ def monthly_request_volume_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_to_close_stats_report(spark: SparkSession, root: str) -> DataFrame:
-    return time_to_close_stats(_current(spark, root))
+    return time_to_close_stats(_current(spark, root, "complaint", "created_date", "close_date"))
 
 
 def approx_close_time_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
-    return approx_close_time_quantiles(_current(spark, root))
+    return approx_close_time_quantiles(_current(spark, root, "complaint", "created_date", "close_date"))
 
 
 def open_backlog_by_district_report(spark: SparkSession, root: str) -> DataFrame:
-    return open_backlog_by_district(_current(spark, root))
+    return open_backlog_by_district(_current(spark, root, "council_district", "close_date", "status", "created_date"))
 
 
 def request_grid_counts_report(spark: SparkSession, root: str) -> DataFrame:
-    return request_grid_counts(_current(spark, root))
+    return request_grid_counts(_current(spark, root, "lat", "long", "complaint"))
 
 
 def top_zips_per_complaint_report(spark: SparkSession, root: str) -> DataFrame:
-    return top_zips_per_complaint(_current(spark, root))
+    return top_zips_per_complaint(_current(spark, root, "complaint", "zip"))
 
 
 def request_status_transitions_report(spark: SparkSession, root: str) -> DataFrame:
@@ -234,15 +241,15 @@ def request_null_profile_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_open_backlog_report(spark: SparkSession, root: str) -> DataFrame:
-    return daily_open_backlog(_current(spark, root))
+    return daily_open_backlog(_current(spark, root, "created_date", "close_date"))
 
 
 def requests_by_city_report(spark: SparkSession, root: str) -> DataFrame:
-    return requests_by_city(_current(spark, root))
+    return requests_by_city(_current(spark, root, "city"))
 
 
 def close_within_sla_report(spark: SparkSession, root: str) -> DataFrame:
-    return close_within_sla(_current(spark, root))
+    return close_within_sla(_current(spark, root, "complaint", "created_date", "close_date"))
 
 
 # Duplicate incidents ----------------------------------------------------------------------
@@ -314,7 +321,7 @@ def duplicate_request_incidents(spark: SparkSession, current: DataFrame,
 
 
 def duplicate_request_incidents_report(spark: SparkSession, root: str) -> DataFrame:
-    return duplicate_request_incidents(spark, _current(spark, root))
+    return duplicate_request_incidents(spark, _current(spark, root, "complaint", "created_date", "lat", "long"))
 
 
 # Location hot spots -------------------------------------------------------------------------
@@ -347,7 +354,7 @@ def request_location_clusters(current: DataFrame, k: int = 8, seed: int = 7, max
 
 
 def request_location_clusters_report(spark: SparkSession, root: str) -> DataFrame:
-    return request_location_clusters(_current(spark, root))
+    return request_location_clusters(_current(spark, root, "complaint", "lat", "long"))
 
 
 def requests_by_channel(current: DataFrame) -> DataFrame:
@@ -361,4 +368,4 @@ def requests_by_channel(current: DataFrame) -> DataFrame:
 
 
 def requests_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
-    return requests_by_channel(_current(spark, root))
+    return requests_by_channel(_current(spark, root, "source", "status"))
