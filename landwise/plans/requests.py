@@ -33,7 +33,8 @@ def current_requests(feed: DataFrame, *columns: str) -> DataFrame:
     cannot prune afterwards, so the projection must come first: it keeps
     the scan and the shuffle to the needed columns.
     """
-    keep = list(dict.fromkeys(["unique_key", "last_updat_date", *(columns or REQUEST_COLUMNS)]))
+    keep = (list(dict.fromkeys(["unique_key", "last_updat_date", *columns])) if columns
+            else list(REQUEST_COLUMNS))
     return latest_by_key(feed.select(*keep), ["unique_key"], ["last_updat_date"])
 
 
