@@ -67,13 +67,19 @@ def daily_order_counts(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("orders"), _delivered_count().alias("delivered"))
 
 
-def dedupe_orders(records: DataFrame, files: DataFrame) -> DataFrame:
+def dedupe_orders(records: DataFrame, files: DataFrame, *columns: str) -> DataFrame:
     """One record per order id: from the earliest-arrived file, then the
-    smaller file name, then the smaller line number."""
+    smaller file name, then the smaller line number.
+
+    ``columns`` limits the kept record to what a caller uses (all by
+    default); the record is picked as a struct, which cannot be pruned
+    afterwards, so the projection comes first.
+    """
+    cols = ["order_id", "file_name", "line_no"] + [
+        c for c in ORDER_COLUMNS if c != "order_id" and (not columns or c in columns)]
     arrivals = files.select("file_name", "arrived_at")
-    with_arrival = records.join(arrivals, "file_name", "left")
+    with_arrival = records.select(*cols).join(arrivals, "file_name", "left")
     first = earliest_by_key(with_arrival, ["order_id"], ["arrived_at", "file_name", "line_no"])
-    cols = ["order_id", "file_name", "line_no"] + [c for c in ORDER_COLUMNS if c != "order_id"]
     return first.select(*cols)
 
 
@@ -200,7 +206,8 @@ def dedupe_orders_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_order_summary_report(spark: SparkSession, root: str) -> DataFrame:
-    return customer_order_summary(dedupe_orders_report(spark, root))
+    return customer_order_summary(dedupe_orders(clean_records(spark, root), landing_files(spark, root),
+                                                "customer_id", "status", "amount", "date"))
 
 
 def top_restaurants_report(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +239,8 @@ def late_order_profile_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restaurant_daily_revenue_report(spark: SparkSession, root: str) -> DataFrame:
-    return restaurant_daily_revenue(dedupe_orders_report(spark, root))
+    return restaurant_daily_revenue(dedupe_orders(clean_records(spark, root), landing_files(spark, root),
+                                                  "restaurant", "status", "amount", "date"))
 
 
 def route_orders_report(spark: SparkSession, root: str) -> DataFrame:
