@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from landwise.session import ensure_checkpoint_dir
 
 
-def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """``edges`` has struct columns src and dst of one type; returns
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """``edges`` has columns src and dst of one orderable type; returns
     (node, label) with label the smallest node of the node's component."""
     ensure_checkpoint_dir(spark)
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.checkpoint()
     labels = (both.groupBy(F.col("src").alias("node"))
               .agg(F.least(F.min("dst"), F.first("src")).alias("label"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), "label")
         merged = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         hop = merged.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
@@ -36,4 +36,3 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
         labels = jumped
         if changed == 0:
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

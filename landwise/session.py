@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +35,14 @@ def build_session(app_name: str = "landwise", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The folder all executors share for checkpoints and job outputs.
 
-    On a cluster this is ``spark.checkpoint.dir``.  Only when that setting is
-    absent (a laptop or a test) is a fresh local folder created and registered
-    as the checkpoint folder.
+    This is ``spark.checkpoint.dir``; where that is unset, the checkpoint
+    folder set on the context, or else a folder in the SQL warehouse, which is
+    shared as well.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    local = tempfile.mkdtemp(prefix="landwise-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_working"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
