@@ -3,11 +3,45 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from landwise.llm.line_dedup import drop_repeated_lines
 from landwise.llm.near_duplicates import near_duplicates
+from landwise.llm.quality import judge
+from landwise.llm.secrets import scan_secrets, span_list
 from landwise.sources.tables import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group near copies among all documents: 3-word shingles, 85 % similarity."""
     return near_duplicates(read_table(spark, root, "documents"), shingle_words=3, percent=85)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds secrets, with counts and a digest of the pattern matches."""
+    found = scan_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
+    spans = F.col("secrets")
+    patterns = F.filter(spans, lambda s: s["kind"] != "entropy")
+    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+              for kind in ("assign", "access", "hex")]
+    return found.select("doc_id", *counts, F.sha2(span_list(patterns), 256).alias("base_sha256"),
+                        span_list(spans).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of every document and whether it is worth keeping.
+
+    Documents under 20 words, or with over 30 % of their words in repeated
+    passages, fail outright; the other rules of the table judge the rest.
+    """
+    q = F.col("quality")
+    failed = (q["n_words"] < 20) | (100 * q["n_repeat_words"] > 30 * q["n_words"])
+    return judge(read_table(spark, root, "documents").select("doc_id", "text")).select(
+        "doc_id", *(q[k].alias(k) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
+        failed.alias("base_failed"), (~failed & (F.size(q["failed"]) == 0)).alias("kept"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Number of lines and of dropped lines of every document, and a digest of what is left."""
+    left = drop_repeated_lines(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
