@@ -107,12 +107,12 @@ def word_codes(texts: pa.Array, alphabet: Alphabet) -> tuple[np.ndarray, np.ndar
 
 
 def run_codes(codes: np.ndarray, length: int) -> np.ndarray:
-    """Code of every run of ``length`` consecutive words, by the run's first word."""
-    n = max(0, len(codes) - length + 1)
-    out = np.zeros(n, dtype=np.uint64)
+    """Code of every run of ``length`` consecutive words (last axis), by the run's first word."""
+    n = max(0, codes.shape[-1] - length + 1)
+    out = np.zeros((*codes.shape[:-1], n), dtype=np.uint64)
     for k in range(length):
         out *= np.uint64(_BASE)
-        out += codes[k:k + n]
+        out += codes[..., k:k + n]
     return mix(out)
 
 
