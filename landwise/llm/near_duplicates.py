@@ -144,3 +144,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             .select(F.col("id").alias(id_column), "n_shingles",
                     F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_column) == F.col("component_id"), F.lit(True))))
+
+
+def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """One document of each group of ``near_duplicates``, that of the smallest id,
+    with all its columns.  Rows that repeat an id stay or go together."""
+    gone = near_duplicates(docs, id_column, text_column, shingle_words, percent).where(~F.col("kept"))
+    return docs.join(gone.select(F.col(id_column).alias("_gone")), F.col(id_column) == F.col("_gone"), "left_anti")

@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landwise.llm.curriculum import cycling_weights, plan
+from landwise.llm.decontamination import benchmark_hits, contaminated
 from landwise.llm.line_dedup import drop_repeated_lines
 from landwise.llm.near_duplicates import near_duplicates
 from landwise.llm.quality import judge
 from landwise.llm.secrets import scan_secrets, span_list
+from landwise.llm.token_files import read_tokens, write_tokens
+from landwise.session import new_run_dir
 from landwise.sources.tables import read_table
 
+# Sources share this many times the words of all documents.
+MIX_SHARE = 1.5
+TOKENIZER = "byte_bpe_50k.json"
+END_ID = 2
+
 
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Group near copies among all documents: 3-word shingles, 85 % similarity."""
@@ -45,3 +56,23 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Number of lines and of dropped lines of every document, and a digest of what is left."""
     left = drop_repeated_lines(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that lie in benchmark passages, and whether they are 5 % of it or more."""
+    hits = benchmark_hits(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                       F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), contaminated().alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document go into a mix of one and a half times all words, and when."""
+    return plan(read_table(spark, root, "documents"), cycling_weights(), share=MIX_SHARE).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
+def token_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as a token dataset by id and read it back: place, length and checksum of each."""
+    path = new_run_dir(spark, "tokens")
+    write_tokens(read_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -116,8 +116,9 @@ def run_codes(codes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces of about SLICE_BYTES of text, at least one row each."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
+           max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into pieces of up to ``max_bytes`` of text, at least one row each."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -125,6 +126,6 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
         start = 0
         while start < batch.num_rows:
             done = sizes[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(sizes, done + SLICE_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(sizes, done + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
