@@ -18,6 +18,7 @@ from landwise.session import new_run_dir
 
 MIN_KEY_CHARS = 10
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SPACE = " \t\n\x0b\x0c\r"
 
 
 def text_lines(text: Column) -> Column:
@@ -27,7 +28,10 @@ def text_lines(text: Column) -> Column:
 
 def line_key(line: Column) -> Column:
     """What makes two lines equal: no outer ASCII white space, A-Z as a-z."""
-    return F.translate(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), _UPPER, _UPPER.lower())
+    line = F.btrim(line, F.lit(_SPACE))
+    # Lower-casing is quicker than translating, but folds other letters as well.
+    return F.when(F.octet_length(line) == F.length(line), F.lower(line)).otherwise(
+        F.translate(line, _UPPER, _UPPER.lower()))
 
 
 def keep_runs(dropped: Column) -> Column:
@@ -62,13 +66,14 @@ def repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     lines = (docs.where(F.col(id_column).isNotNull())
              .select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"),
                      F.posexplode(text_lines(F.col(text_column))).alias("line", "value"))
-             .withColumn("key", line_key(F.col("value"))).where(F.length("key") >= min_chars)
+             .where(F.length(F.btrim("value", F.lit(_SPACE))) >= min_chars).withColumn("key", line_key(F.col("value")))
              .select(F.xxhash64("key").alias("hash"), F.crc32("key").alias("check"), "id", "line", "text_hash"))
     order = ["hash", "check", "id", "line"]
     path = new_run_dir(spark, "lines")
-    (lines.repartitionByRange(*order).sortWithinPartitions(*order)
-     .withColumn("part", F.spark_partition_id()).write.parquet(path))
-    lines = spark.read.parquet(path)
+    lines.write.parquet(f"{path}/hashed")  # choosing the ranges takes a pass of its own, so texts are hashed first
+    (spark.read.parquet(f"{path}/hashed").repartitionByRange(*order).sortWithinPartitions(*order)
+     .withColumn("part", F.spark_partition_id()).write.parquet(f"{path}/sorted"))
+    lines = spark.read.parquet(f"{path}/sorted")
 
     # One row per partition: its last key, and the first document there that holds it.
     last = lines.groupBy("part").agg(F.max(F.struct("hash", "check", (-F.col("id")).alias("id"))).alias("last"))

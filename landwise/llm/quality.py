@@ -50,6 +50,11 @@ THRESHOLDS = (
 )
 
 
+def _paired(runs: Column, distance: int) -> Column:
+    """A code for every entry together with the one ``distance`` later."""
+    return let(runs, lambda codes: F.transform(codes, lambda x, i: F.xxhash64(x, F.get(codes, i + distance))))
+
+
 def _repeated_words(words: Column) -> Column:
     """Words inside runs of REPEAT_WINDOW words that the text holds twice or more."""
     def covered(hashes: Column) -> Column:
@@ -60,8 +65,13 @@ def _repeated_words(words: Column) -> Column:
         return let(starts, lambda at: total(F.transform(at, lambda p, k: F.coalesce(
             F.least(F.get(at, k + 1) - p, F.lit(REPEAT_WINDOW)), F.lit(REPEAT_WINDOW)))))
 
-    runs = F.transform(F.sequence(F.lit(1), F.size(words) - (REPEAT_WINDOW - 1)),
-                       lambda i: F.xxhash64(F.slice(words, i, F.lit(REPEAT_WINDOW))))
+    # Codes of runs of 2, 4 and 8 words, each from two codes of half the length.
+    runs = words
+    half = 1
+    while half < REPEAT_WINDOW:
+        runs = _paired(runs, half)
+        half *= 2
+    runs = F.slice(runs, 1, F.size(words) - (REPEAT_WINDOW - 1))
     repeats = let(runs, lambda hashes: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), covered(hashes))
                   .otherwise(F.lit(0).cast("bigint")))
     return F.when(F.size(words) > REPEAT_WINDOW, repeats).otherwise(F.lit(0).cast("bigint"))

@@ -33,7 +33,8 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     found = scan_secrets(read_table(spark, root, "documents").select("doc_id", "text"))
     spans = F.col("secrets")
     patterns = F.filter(spans, lambda s: s["kind"] != "entropy")
-    counts = [F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}")
+    kinds = F.transform(spans, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}")
               for kind in ("assign", "access", "hex")]
     return found.select("doc_id", *counts, F.sha2(span_list(patterns), 256).alias("base_sha256"),
                         span_list(spans).alias("spans"))
