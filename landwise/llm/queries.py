@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from landwise.llm.curriculum import cycling_weights, plan
 from landwise.llm.decontamination import benchmark_hits, contaminated
+from landwise.llm.language_id import identify, train
 from landwise.llm.line_dedup import drop_repeated_lines
 from landwise.llm.near_duplicates import near_duplicates
 from landwise.llm.quality import judge
@@ -77,3 +78,12 @@ def token_dataset(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "tokens")
     write_tokens(read_table(spark, root, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, from a model trained without a fifth of them (``held_out``)."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    model = train(docs.where(fold != 0))
+    return identify(docs, model).select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"),
+                                        F.col("language").alias("lang_pred"), "score")
