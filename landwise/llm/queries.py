@@ -12,6 +12,7 @@ from landwise.llm.decontamination import benchmark_hits, contaminated
 from landwise.llm.language_id import identify, train
 from landwise.llm.line_dedup import drop_repeated_lines
 from landwise.llm.near_duplicates import near_duplicates
+from landwise.llm.passages import drop_repeated_passages
 from landwise.llm.quality import judge
 from landwise.llm.secrets import scan_secrets, span_list
 from landwise.llm.token_files import read_tokens, write_tokens
@@ -87,3 +88,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = train(docs.where(fold != 0))
     return identify(docs, model).select("doc_id", F.coalesce(fold == 0, F.lit(False)).alias("held_out"),
                                         F.col("language").alias("lang_pred"), "score")
+
+
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document, how many of them repeat passages of earlier ones, and a digest of the rest."""
+    left = drop_repeated_passages(read_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
