@@ -177,7 +177,8 @@ def train(labelled: DataFrame, text_column: str = "text", language_column: str =
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
     counts = rows.groupBy("lang").agg((documents / F.count("*")).alias("share"))
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
-    sample = (rows.join(counts, "lang").where(luck < F.col("share")).select("text", "lang")
+    # One row per language.
+    sample = (rows.join(F.broadcast(counts), "lang").where(luck < F.col("share")).select("text", "lang")
               .mapInArrow(_pieces, "text string, lang string").toPandas().sort_values(["text", "lang"]))
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 
