@@ -58,7 +58,8 @@ class FmIndex:
             self.levels.append((bit, BitVector(ones)))
             column = np.concatenate([column[~ones], column[ones]])
         every = np.arange(size + 1)
-        self.shift = np.cumsum(counts) - counts - self._walk(every, np.zeros_like(every))
+        self.start = np.concatenate([[0], np.cumsum(counts)])
+        self.shift = self.start[:-1] - self._walk(every, np.zeros_like(every))
 
     def _walk(self, symbol: np.ndarray, position: np.ndarray) -> np.ndarray:
         for bit, vector in self.levels:
@@ -68,9 +69,8 @@ class FmIndex:
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ranges of ``positions`` at which each pattern (one per row) starts."""
-        low = np.zeros(len(patterns), dtype=np.int64)
-        high = np.full(len(patterns), len(self.positions), dtype=np.int64)
-        for k in range(patterns.shape[1] - 1, -1, -1):
+        low, high = self.start[patterns[:, -1]], self.start[patterns[:, -1] + 1]
+        for k in range(patterns.shape[1] - 2, -1, -1):
             symbol = patterns[:, k]
             low, high = (self.shift[symbol] + self._walk(symbol, x) for x in (low, high))
         return low, high

@@ -22,13 +22,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landwise.llm.fm_index import FmIndex
-from landwise.llm.words import SPACED, run_codes, slices, word_codes
+from landwise.llm.words import SPACED, group_codes, run_codes, slices, word_codes
 from landwise.session import new_run_dir
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 COMMON_DOCUMENTS = 10_000
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 17
 
 
 def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,7 +57,10 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that share an anchor with other documents; windows of common anchors one by one."""
+    """Runs of windows that share an anchor with other documents; windows of common anchors one by one.
+
+    A task spells out the words of equal runs once only."""
+    spelled = np.zeros(0, dtype=np.int64)
     for batch in slices(batches):
         codes, at, first, text, anchor = _windows(batch)
         chosen, alone = np.zeros(len(first), dtype=bool), np.zeros(len(first), dtype=bool)
@@ -75,12 +78,20 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start = np.flatnonzero(new)
         sizes = np.diff(start, append=len(first)) + WINDOW_WORDS - 1
         ends = np.cumsum(sizes)
-        words = codes[np.arange(ends[-1]) + np.repeat(first[start] - ends + sizes, sizes)].view(np.int64)
+        words = codes[np.arange(ends[-1]) + np.repeat(first[start] - ends + sizes, sizes)]
+        content = group_codes(words, sizes).view(np.int64)
+        fresh = np.zeros(len(start), dtype=bool)
+        fresh[np.unique(content, return_index=True)[1]] = True
+        fresh &= ~np.isin(content, spelled)
+        spelled = np.concatenate([spelled, content[fresh]])
+        # Half of a word's code is enough to tell the words of one shard apart.
+        lists = pa.ListArray.from_arrays(
+            pa.array(np.concatenate([[0], np.cumsum(np.where(fresh, sizes, 0))]), pa.int32()),
+            pa.array((words[np.repeat(fresh, sizes)] >> np.uint64(32)).astype(np.uint32).view(np.int32)), mask=pa.array(~fresh))
         yield pa.RecordBatch.from_arrays([
             batch.column("id").take(pa.array(text[start])), batch.column("text_hash").take(pa.array(text[start])),
-            pa.array(first[start] - at[text[start]], pa.int32()), pa.array(anchor[start]),
-            pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(words)),
-        ], ["id", "text_hash", "start", "deal", "words"])
+            pa.array(first[start] - at[text[start]], pa.int32()), pa.array(anchor[start]), pa.array(content), lists,
+        ], ["id", "text_hash", "start", "deal", "content", "words"])
 
 
 def _first_documents(shard: pa.Table) -> pa.Table:
@@ -159,12 +170,11 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     wanted = anchors.join(shared, "anchor").groupBy("id").agg(
         F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("is_common"), F.col("anchor"))).alias("common"))
     stretches = saved(known.join(wanted, "id").mapInArrow(
-        _stretches, "id bigint, text_hash bigint, start int, deal bigint, words array<bigint>")
-        .withColumn("content", F.xxhash64("words")), "stretches")
+        _stretches, "id bigint, text_hash bigint, start int, deal bigint, content bigint, words array<int>"), "stretches")
 
-    distinct = saved(stretches.groupBy("deal", "content").agg(F.first("words").alias("words"), F.min("id").alias("first_id")),
-                     "distinct")
-    shards = (distinct.agg(F.sum(F.size("words"))).first()[0] or 0) // shard_words + 1
+    distinct = stretches.groupBy("deal", "content").agg(
+        F.first("words", ignorenulls=True).alias("words"), F.min("id").alias("first_id"))
+    shards = (stretches.where("words is not null").agg(F.sum(F.size("words"))).first()[0] or 0) // shard_words + 1
     firsts = (distinct.groupBy(F.pmod("deal", F.lit(shards)).alias("shard"))
               .applyInArrow(_first_documents, "deal bigint, content bigint, firsts array<bigint>"))
     earlier = F.filter(F.transform("firsts", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())

@@ -116,6 +116,13 @@ def run_codes(codes: np.ndarray, length: int) -> np.ndarray:
     return mix(out)
 
 
+def group_codes(codes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One code for each of several consecutive groups of words, none of them empty."""
+    starts = np.cumsum(sizes) - sizes
+    powers = _powers(_BASE, int(sizes.max(initial=1)))
+    return mix(np.add.reduceat(codes * powers[np.arange(len(codes)) - np.repeat(starts, sizes)], starts) + sizes.astype(np.uint64))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into pieces of up to ``max_bytes`` of text, at least one row each."""
