@@ -40,7 +40,9 @@ def parse_order_date(c: Column | str) -> Column:
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar day of an instant (TIMESTAMP), independent of the session zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_DAY)).cast("int"))
+    micros = F.unix_micros(ts)
+    # Whole days before the division: a quotient of doubles could round up late in a day.
+    return F.date_from_unix_date(F.round((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("int"))
 
 
 def utc_month(ts: Column | str) -> Column:
@@ -51,8 +53,8 @@ def utc_month(ts: Column | str) -> Column:
 def utc_hour_start(ts: Column | str) -> Column:
     """The instant truncated to the start of its UTC hour."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    hours = F.floor(F.unix_micros(ts) / F.lit(MICROS_PER_HOUR))
-    return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
 
 
 def hours_between(start: Column | str, end: Column | str) -> Column:

@@ -31,7 +31,7 @@ def _band_width(band: Column, cell_deg: float, margin_bands: int, poleward: bool
     lo = band * cell_deg
     hi = (band + 1) * cell_deg
     if poleward:
-        edge = F.least(F.greatest(F.abs(lo), F.abs(hi)) + margin_bands * cell_deg, F.lit(89.9))
+        edge = F.least(F.greatest(F.abs(lo), F.abs(hi)) + margin_bands * cell_deg, F.lit(90.0))
     else:
         edge = F.when(lo * hi <= 0, F.lit(0.0)).otherwise(F.least(F.abs(lo), F.abs(hi)))
     return F.least(F.lit(cell_deg) / F.cos(F.radians(edge)), F.lit(360.0))
@@ -73,7 +73,11 @@ def proximity_pairs(points: DataFrame, key: str, group: str, t_us: str, lat: str
                       F.explode(offsets).alias("dt"))
              .select("*", F.explode(offsets).alias("db"))
              .withColumn("pband", F.col("band") + F.col("db"))
-             .withColumn("pcell0", F.floor(F.col("lon") / _band_width(F.col("pband"), coarse_deg, 1, True)))
+             .withColumn("width", _band_width(F.col("pband"), coarse_deg, 1, True))
+             # Points near the 180th meridian also probe the cells on its other side.
+             .withColumn("turn", F.explode(F.when(F.abs("lon") + 2 * F.col("width") > 180, F.array(
+                 F.lit(0.0), -360 * F.signum("lon"))).otherwise(F.array(F.lit(0.0)))))
+             .withColumn("pcell0", F.floor((F.col("lon") + F.col("turn")) / F.col("width")))
              .select("k", "g", "t", "t2", "lat", "lon", "fine", (F.col("tb") + F.col("dt")).alias("ptb"), "pband",
                      F.explode(F.array(F.col("pcell0") - 1, F.col("pcell0"), F.col("pcell0") + 1)).alias("pcell")))
     a = probe.alias("a")

@@ -97,7 +97,7 @@ def load_csv_table(spark: SparkSession, path: str, table: str, schema: T.StructT
         ensure_namespace(spark, table.rsplit(".", 1)[0])
     lines = read_text_lines(spark, path).where(F.col("line_no") > skip_rows)
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parsed = lines.select(F.from_csv("value", ddl, {"mode": "FAILFAST"}).alias("r")).select("r.*")
+    parsed = lines.select(F.from_csv("value", ddl, {"mode": "FAILFAST", "escape": '"'}).alias("r")).select("r.*")
     checked = parsed.select(*[
         (F.when(F.col(f.name).isNull(), F.raise_error(F.lit(f"null in required column {f.name}")))
          .otherwise(F.col(f.name)) if not f.nullable else F.col(f.name)).alias(f.name)
@@ -561,7 +561,7 @@ def load_name_files_run(spark: SparkSession, root: str) -> DataFrame:
 def export_table_csv_run(spark: SparkSession, root: str) -> DataFrame:
     from landwise.sources.tables import service_requests
     run_dir = new_run_dir(spark, "export")
-    return export_table(spark, service_requests(spark, root), fs.join(run_dir, "frombq"))
+    return export_table(spark, service_requests(spark, root), fs.join(run_dir, "requests"))
 
 
 def export_requests_since_run(spark: SparkSession, root: str) -> DataFrame:

@@ -15,19 +15,14 @@ from landwise.sources.tables import name_counts
 KEY = ("name", "gender", "year")
 
 
-def births_per_key(names: DataFrame, cluster_by_name: bool = False) -> DataFrame:
+def births_per_key(names: DataFrame) -> DataFrame:
     """Sum of non-null counts per (name, gender, year) for rows with a gender;
     keys whose counts are all null are left out.
 
-    With ``cluster_by_name`` the rows are hash-partitioned by (name, gender)
-    first: that partitioning satisfies this grouping and every per-name
-    aggregate or window that follows, so those reports shuffle once.  A
-    (name, gender) key holds at most one row per year after aggregation, so
-    no per-name window partition is ever large.
+    Counts are summed before anything is shuffled by name, so a name that
+    holds very many rows is one row per year by then.
     """
     rows = names.where(F.col("gender").isNotNull() & F.col("count").isNotNull())
-    if cluster_by_name:
-        rows = rows.repartition("name", "gender")
     return rows.groupBy(*KEY).agg(F.sum("count").alias("births"))
 
 
@@ -52,7 +47,7 @@ def top_names_per_year(names: DataFrame, k: int = 10) -> DataFrame:
 
 
 def name_year_over_year(names: DataFrame) -> DataFrame:
-    births = births_per_key(names, cluster_by_name=True)
+    births = births_per_key(names)
     w = Window.partitionBy("name", "gender").orderBy("year")
     prev_year = F.lag("year").over(w)
     prev = F.lag("births").over(w)
@@ -81,7 +76,7 @@ def approx_distinct_names_per_year(names: DataFrame, rsd: float = 0.01) -> DataF
 
 
 def name_lifespan(names: DataFrame) -> DataFrame:
-    births = births_per_key(names, cluster_by_name=True)
+    births = births_per_key(names)
     # Largest births, then earliest year: max over (births, -year).
     return births.groupBy("name", "gender").agg(
         F.min("year").alias("first_year"),
@@ -104,7 +99,7 @@ def name_share_of_year(names: DataFrame) -> DataFrame:
 
 
 def cumulative_name_counts(names: DataFrame) -> DataFrame:
-    births = births_per_key(names, cluster_by_name=True)
+    births = births_per_key(names)
     w = (Window.partitionBy("name", "gender").orderBy("year")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return births.select("name", "gender", "year", "births",

@@ -21,6 +21,13 @@ def test_load_skips_header_and_counts_table(spark, tmp_path):
     assert {r["name"] for r in spark.table("landwise_csv.t1").collect()} == {"Mary", "Nan", "John"}
 
 
+def test_doubled_quotes_are_undone(spark, tmp_path):
+    # Made-up name for the test.
+    _write(tmp_path / "in" / "a.csv", '"An ""Q"" b",F,7\n')
+    assert load_csv_table(spark, str(tmp_path / "in"), "landwise_csv.t5", NAMES) == 1
+    assert spark.table("landwise_csv.t5").first()["name"] == 'An "Q" b'
+
+
 def test_no_skip_by_default_fails_on_header(spark, tmp_path):
     _write(tmp_path / "in" / "yob.csv", "Name,Gender,Count\nMary,F,7065\n")
     spark.sql("CREATE DATABASE IF NOT EXISTS landwise_csv")

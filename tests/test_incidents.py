@@ -66,6 +66,10 @@ def test_incidents_match_brute_force(spark):
     for i in range(2):
         points.append((f"near{i}", "Noise", base + dt.timedelta(hours=34, minutes=10 * i),
                        41.7 + 60 / 111_195, -93.7))
+    # Close pairs near a pole and on both sides of the 180th meridian.
+    for k, lat, lon in (("pole0", 89.99, 0.0), ("pole1", 89.99, 3.0), ("pole2", 89.9999, -90.0), ("pole3", 89.9999, 90.0),
+                        ("line0", 10.0, 179.9999), ("line1", 10.0, -179.9999)):
+        points.append((k, "Noise", base + dt.timedelta(hours=50), lat, lon))
     rows = []
     for k, g, t, lat, lon in points:
         row = dict.fromkeys(REQUEST_COLUMNS)
@@ -83,3 +87,4 @@ def test_incidents_match_brute_force(spark):
     assert got == want
     assert want["chain5"] == ("chain0", 6) and want["crowd039"] == ("crowd000", 40)
     assert want["spot11"] == ("near0", 14)
+    assert want["pole1"] == ("pole0", 2) and want["pole3"] == ("pole2", 2) and want["line1"] == ("line0", 2)
