@@ -29,6 +29,7 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 5
 COMMON_DOCUMENTS = 10_000
 SHARD_WORDS = 1 << 17
+FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _windows(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -141,6 +142,18 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["id", "n_words", "n_removed", "text"])
 
 
+def _saved(df: DataFrame, path: str) -> DataFrame:
+    """Write a step's result and read it back; the shuffle files behind it leave the executors' disks."""
+    conf = df.sparkSession.conf
+    before = conf.get(FREE_SHUFFLE_FILES, "false")
+    conf.set(FREE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(FREE_SHUFFLE_FILES, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            common_documents: int = COMMON_DOCUMENTS, shard_words: int = SHARD_WORDS) -> DataFrame:
     """Remove every word inside a window of WINDOW_WORDS words that also starts in
@@ -154,32 +167,27 @@ def drop_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_colu
     Returns one row per input row: the id, ``n_words``, ``n_removed``, and
     ``text``, the words that are left, joined by blanks.
     """
-    spark = docs.sparkSession
-    path = new_run_dir(spark, "passages")
-
-    def saved(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
-
+    path = new_run_dir(docs.sparkSession, "passages")
     rows = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_hash"))
     known = rows.where(F.col("id").isNotNull())
-    anchors = saved(known.select("id", "text").mapInArrow(_anchors, "anchor bigint, id bigint"), "anchors")
+    anchors = _saved(known.select("id", "text").mapInArrow(_anchors, "anchor bigint, id bigint"), f"{path}/anchors")
     shared = (anchors.groupBy("anchor").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
               .where("low < high").select("anchor", (F.col("n") > common_documents).alias("is_common")))
-    wanted = anchors.join(shared, "anchor").groupBy("id").agg(
-        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("is_common"), F.col("anchor"))).alias("common"))
-    stretches = saved(known.join(wanted, "id").mapInArrow(
-        _stretches, "id bigint, text_hash bigint, start int, deal bigint, content bigint, words array<int>"), "stretches")
+    wanted = _saved(anchors.join(shared, "anchor").groupBy("id").agg(
+        F.collect_set("anchor").alias("shared"), F.collect_set(F.when(F.col("is_common"), F.col("anchor"))).alias("common")),
+        f"{path}/wanted")
+    stretches = _saved(known.join(wanted, "id").mapInArrow(
+        _stretches, "id bigint, text_hash bigint, start int, deal bigint, content bigint, words array<int>"), f"{path}/stretches")
 
     distinct = stretches.groupBy("deal", "content").agg(
         F.first("words", ignorenulls=True).alias("words"), F.min("id").alias("first_id"))
     shards = (stretches.where("words is not null").agg(F.sum(F.size("words"))).first()[0] or 0) // shard_words + 1
-    firsts = (distinct.groupBy(F.pmod("deal", F.lit(shards)).alias("shard"))
-              .applyInArrow(_first_documents, "deal bigint, content bigint, firsts array<bigint>"))
+    firsts = _saved(distinct.groupBy(F.pmod("deal", F.lit(shards)).alias("shard"))
+                    .applyInArrow(_first_documents, "deal bigint, content bigint, firsts array<bigint>"), f"{path}/firsts")
     earlier = F.filter(F.transform("firsts", lambda x, i: F.when(x < F.col("id"), F.col("start") + i)), lambda x: x.isNotNull())
-    removed = (stretches.select("id", "text_hash", "start", "deal", "content").join(firsts, ["deal", "content"])
-               .select("id", "text_hash", earlier.alias("removed")).where(F.size("removed") > 0)
-               .groupBy("id", "text_hash").agg(F.flatten(F.collect_list("removed")).alias("removed")))
+    removed = _saved(stretches.select("id", "text_hash", "start", "deal", "content").join(firsts, ["deal", "content"])
+                     .select("id", "text_hash", earlier.alias("removed")).where(F.size("removed") > 0)
+                     .groupBy("id", "text_hash").agg(F.flatten(F.collect_list("removed")).alias("removed")), f"{path}/removed")
     return (rows.join(removed, ["id", "text_hash"], "left").select("id", "text", "removed")
             .mapInArrow(_without, "id bigint, n_words bigint, n_removed bigint, text string").withColumnRenamed("id", id_column))
