@@ -22,10 +22,11 @@ from landwise.functions.text import field_count
 from landwise.operators.aggregates import totals_by_key
 from landwise.operators.latest import latest_by_key
 from landwise.operators.names import accepted_rows, load_exprs, validate_name_lines
+from landwise.operators.requests import changed_requests, parse_request_lines, request_status_history
 from landwise.operators.orders import MIN_ORDER_FIELDS, parse_order_lines, route_column
 from landwise.session import new_run_dir
 from landwise.sinks import fs
-from landwise.sinks.files import copy_files, export_since, read_csv, write_csv
+from landwise.sinks.files import copy_files, export_since, read_csv, run_stamp, write_csv
 from landwise.sinks.tables import append, ensure_namespace, ensure_table, replace_atomically
 from landwise.sources.lines import data_lines
 
@@ -44,6 +45,13 @@ class FileLoadReport:
     table_rows: int
 
 
+@dataclasses.dataclass
+class RequestLoadReport:
+    rows: DataFrame
+    refused: DataFrame
+    table_rows: int
+
+
 def load_name_files(spark: SparkSession, lines: DataFrame, files: DataFrame, table: str,
                     database: str | None = None, location: str | None = None) -> FileLoadReport:
     """Load name files into ``table`` (name, gender, count), each file as a unit.
@@ -131,6 +139,30 @@ def copy_and_total(spark: SparkSession, source: DataFrame, copy_table: str, tota
     append(totals.withColumnRenamed(key, "gender"), totals_table, schemas.NAME_TOTALS)
 
 
+def load_request_files(spark: SparkSession, lines: DataFrame, table: str, work_dir: str,
+                       database: str | None = None, location: str | None = None) -> RequestLoadReport:
+    """Load service-request CSV files into the typed ``table``, each file as a unit.
+
+    A file with an invalid data line is refused whole, and its first such line
+    reported.  Lines are parsed once, into ``work_dir``; the table gets the
+    rows of the other files from there.  Empty lines are skipped.
+    """
+    database = database or (table.rsplit(".", 1)[0] if "." in table else None)
+    if database:
+        ensure_namespace(spark, database, location)
+    parse_request_lines(data_lines(lines)).write.parquet(fs.join(work_dir, "parsed"))
+    parsed = spark.read.parquet(fs.join(work_dir, "parsed"))
+    (parsed.where(~F.col("valid")).groupBy("file_name").agg(F.min("line_no").alias("first_bad_line"))
+     .write.parquet(fs.join(work_dir, "refused")))
+    refused = spark.read.parquet(fs.join(work_dir, "refused"))
+    rows = parsed.join(refused, "file_name", "left_anti").select("file_name", "line_no", *schemas.REQUEST_COLUMNS)
+    ensure_table(spark, table, schemas.REQUESTS)
+    append(rows, table, schemas.REQUESTS)
+    total = spark.table(table).count()
+    log.info("loaded %s: %d rows in table", table, total)
+    return RequestLoadReport(rows, refused, total)
+
+
 # Clean and route food orders -----------------------------------------------------------
 
 ROUTED_COLUMNS = ("file_name", "line_no", "raw") + schemas.ORDER_COLUMNS + ("route",)
@@ -150,11 +182,11 @@ def _first_short_line(data: DataFrame):
 
 
 def write_routed(spark: SparkSession, routed: DataFrame, base: str, tables: dict[str, str]) -> dict[str, int]:
-    """Write routed records once, partitioned by route and run, and expose
-    each route's folder as its table (partitioned by run).
+    """Write routed records once, in folders by route and run, and expose
+    each route's folder as its table, with the order columns only.
 
     One pass over the input feeds every sink.  Each run lands in its own
-    ``run=`` partition, so per-route counts of this run are read from the
+    ``run=`` folder, so per-route counts of this run are read from the
     committed files' Parquet footers, without scanning data again.
     """
     run_id = uuid.uuid4().hex
@@ -166,18 +198,15 @@ def write_routed(spark: SparkSession, routed: DataFrame, base: str, tables: dict
         location = fs.join(base, f"route={route}")
         ensure_external(spark, table, schema, location)
         part = fs.join(location, f"run={run_id}")
-        if fs.exists(part):
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (run = '{run_id}') LOCATION '{part}'")
-            counts[route] = spark.read.parquet(part).count()
-        else:
-            counts[route] = 0
+        counts[route] = spark.read.parquet(part).count() if fs.exists(part) else 0
+        spark.catalog.refreshTable(table)
     return counts
 
 
 def ensure_external(spark: SparkSession, table: str, schema: T.StructType, location: str) -> None:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, run STRING) USING parquet "
-              f"PARTITIONED BY (run) LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet "
+              f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
 
 
 @dataclasses.dataclass
@@ -193,15 +222,18 @@ class RouteReport:
 
 
 def clean_and_route(spark: SparkSession, lines: DataFrame, delivered_table: str, other_table: str,
-                    base: str) -> RouteReport:
+                    base: str, database: str | None = None, location: str | None = None) -> RouteReport:
     """The daily order job: fail if any data line has fewer than eleven
     fields (naming it, before writing anything); otherwise clean, route and
-    append delivered and other records, and report the three counts."""
+    append delivered and other records, and report the three counts.  A missing
+    ``database`` is created at ``location`` once the lines are known to be good."""
     data = data_lines(lines)
     bad = _first_short_line(data)
     if bad:
         r = bad[0]
         raise ShortLineError(f"{r.file_name} line {r.line_no} has fewer than {MIN_ORDER_FIELDS} fields: {r.value!r}")
+    if database:
+        ensure_namespace(spark, database, location)
     counts = write_routed(spark, _routed(data, quarantine=False), base,
                           {"delivered": delivered_table, "other": other_table})
     rep = RouteReport(counts["delivered"] + counts["other"], counts["delivered"], counts["other"])
@@ -304,6 +336,14 @@ def export_requests_since(spark: SparkSession, df: DataFrame, cutoff, root: str,
     return read_csv(spark, path, df.schema)
 
 
+def export_changed_requests(spark: SparkSession, feed: DataFrame, since, root: str, run_ts: dt.datetime) -> DataFrame:
+    """Write the requests that are new or changed since ``since`` to a new
+    run-stamped Parquet folder (failing if it exists) and read them back."""
+    path = fs.join(root, "changed_requests_" + run_stamp(run_ts))
+    changed_requests(feed, since).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Upserts -------------------------------------------------------------------------------
 
 def upsert_name_counts(spark: SparkSession, target_table: str, lines: DataFrame, files: DataFrame,
@@ -534,10 +574,10 @@ def copy_and_total_names_run(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_and_route_orders_run(spark: SparkSession, root: str) -> DataFrame:
     from landwise.sources.tables import food_order_lines
-    run_dir, db = _run_space(spark, "route")
+    run_dir, db = new_run_dir(spark, "route"), f"landwise_route_{uuid.uuid4().hex[:8]}"
     base = fs.join(run_dir, "routed")
     clean_and_route(spark, food_order_lines(spark, root), f"{db}.delivered_orders",
-                    f"{db}.other_status_orders", base)
+                    f"{db}.other_status_orders", base, db, fs.join(run_dir, "warehouse"))
     return read_routed(spark, base).select(*schemas.ORDER_COLUMNS, "route")
 
 
@@ -571,6 +611,25 @@ def export_requests_since_run(spark: SparkSession, root: str) -> DataFrame:
                                  run_dir, _utc_now())
 
 
+def changed_requests_since_run(spark: SparkSession, root: str) -> DataFrame:
+    from landwise.sources.tables import service_requests
+    return export_changed_requests(spark, service_requests(spark, root), F.lit(LAST_EXTRACT_CUTOFF),
+                                   new_run_dir(spark, "changed_requests"), _utc_now())
+
+
+def request_status_history_run(spark: SparkSession, root: str) -> DataFrame:
+    from landwise.sources.tables import service_requests
+    _, db = _run_space(spark, "status_history")
+    append(request_status_history(service_requests(spark, root)), f"{db}.request_status_history")
+    return spark.table(f"{db}.request_status_history")
+
+
+def load_request_files_run(spark: SparkSession, root: str) -> DataFrame:
+    from landwise.sources.tables import read_table
+    run_dir, db = _run_space(spark, "load_requests")
+    return load_request_files(spark, read_table(spark, root, "request_file_lines"), f"{db}.requests", run_dir).rows
+
+
 def upsert_name_counts_run(spark: SparkSession, root: str) -> DataFrame:
     from landwise.sources.tables import landing_files, name_counts, name_file_lines
     run_dir, db = _run_space(spark, "upsert_names")

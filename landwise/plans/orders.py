@@ -8,7 +8,7 @@ each time unless a report removes repeated orders explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landwise.functions.dates import business_date_from_file_name, parse_order_date
@@ -19,6 +19,7 @@ from landwise.operators.orders import (
 )
 from landwise.operators.ranking import top_k_with_ties
 from landwise.schemas import ORDER_COLUMNS
+from landwise.session import new_run_dir
 from landwise.sources.lines import data_lines
 from landwise.sources.tables import food_order_lines, landing_files
 
@@ -171,6 +172,51 @@ def restaurant_daily_revenue(unique_orders: DataFrame) -> DataFrame:
                  .cast("bigint").alias("revenue")))
 
 
+def customer_retention(unique_orders: DataFrame) -> DataFrame:
+    """Customers by the month of their first order, and how many of them order
+    in each later month.  Orders without a readable date are left out."""
+    month = F.trunc(parse_order_date("date"), "month")
+    active = (unique_orders.select("customer_id", month.alias("month")).where("month is not null")
+              .groupBy("customer_id").agg(F.collect_set("month").alias("months"))
+              .select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")))
+    counts = active.groupBy("cohort", "month").agg(F.count("*").alias("customers"))
+    size = F.max(F.when(F.col("month") == F.col("cohort"), F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.select(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_later"),
+        size.alias("cohort_size"), "customers", (F.col("customers") / size).alias("retention"))
+
+
+def dishes_ordered_together(unique_orders: DataFrame) -> DataFrame:
+    """For every two dishes that occur in one order: how often, and how much more
+    often than chance (``lift``).
+
+    One aggregation, combined before its shuffle, counts orders per pair, per dish
+    and in all; its result is stored, so the joins below know their sizes.
+    """
+    spark = unique_orders.sparkSession
+    dishes = F.array_distinct(F.filter(F.split("items", ":", -1), lambda x: x != ""))
+
+    def counted(item: Column, other: Column) -> Column:
+        return F.struct(item.alias("item"), other.alias("other_item"))
+
+    none = F.lit(None).cast("string")
+    pairs = F.flatten(F.transform("dishes", lambda x: F.transform(
+        F.filter("dishes", lambda y: y != x), lambda y: counted(x, y))))
+    path = new_run_dir(spark, "dish-counts")
+    (unique_orders.select(dishes.alias("dishes")).where(F.size("dishes") > 0)
+     .select(F.inline(F.concat(F.array(counted(none, none)), F.transform("dishes", lambda x: counted(x, none)), pairs)))
+     .groupBy("item", "other_item").agg(F.count("*").alias("orders")).write.parquet(path))
+    counts = spark.read.parquet(path)
+    single = counts.where("item is not null and other_item is null")
+    return (counts.where("other_item is not null").withColumnRenamed("orders", "together")
+            .join(single.select("item", F.col("orders").alias("item_orders")), "item")
+            .join(single.select(F.col("item").alias("other_item"), F.col("orders").alias("other_orders")), "other_item")
+            .crossJoin(F.broadcast(counts.where("item is null").select(F.col("orders").alias("all_orders"))))
+            .withColumn("confidence", F.col("together") / F.col("item_orders"))
+            .select("item", "other_item", "item_orders", "together", "confidence",
+                    (F.col("confidence") / (F.col("other_orders") / F.col("all_orders"))).alias("lift")))
+
+
 # Report entry points over a table folder --------------------------------------------------
 
 def clean_order_records_report(spark: SparkSession, root: str) -> DataFrame:
@@ -243,6 +289,14 @@ def restaurant_daily_revenue_report(spark: SparkSession, root: str) -> DataFrame
                                                   "restaurant", "status", "amount", "date"))
 
 
+def customer_retention_report(spark: SparkSession, root: str) -> DataFrame:
+    return customer_retention(dedupe_orders(clean_records(spark, root), landing_files(spark, root), "customer_id", "date"))
+
+
+def dishes_ordered_together_report(spark: SparkSession, root: str) -> DataFrame:
+    return dishes_ordered_together(dedupe_orders(clean_records(spark, root), landing_files(spark, root), "items"))
+
+
 def route_orders_report(spark: SparkSession, root: str) -> DataFrame:
     """All data lines routed delivered / other / quarantine (no sinks)."""
     return route_with_quarantine(order_data_lines(spark, root))

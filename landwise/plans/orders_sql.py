@@ -164,3 +164,26 @@ SELECT file_name, line_no, raw,
        CASE WHEN short THEN 'quarantine' WHEN status = 'delivered' THEN 'delivered' ELSE 'other' END AS route
 FROM c
 """
+
+CUSTOMER_RETENTION_SQL = f"""
+WITH o AS (
+  SELECT DISTINCT customer_id, date_trunc('month', {_ORDER_DATE.format(c='date')}) AS month
+  FROM ({DEDUPE_ORDERS_SQL}) u WHERE {_ORDER_DATE.format(c='date')} IS NOT NULL
+), c AS (SELECT customer_id, min(month) AS cohort FROM o GROUP BY customer_id),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(date_diff('month', cohort, month) AS INT) AS months_later,
+       cohort_size, count(*) AS customers, count(*) / cohort_size AS retention
+FROM o JOIN c USING (customer_id) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+DISHES_ORDERED_TOGETHER_SQL = f"""
+WITH d AS (
+  SELECT DISTINCT order_id, unnest(list_filter(string_split(items, ':'), lambda x: x <> '')) AS item
+  FROM ({DEDUPE_ORDERS_SQL}) u
+), n AS (SELECT item, count(*) AS orders FROM d GROUP BY item),
+p AS (SELECT a.item, b.item AS other_item, count(*) AS together
+      FROM d a JOIN d b ON a.order_id = b.order_id AND a.item <> b.item GROUP BY 1, 2)
+SELECT p.item, other_item, n.orders AS item_orders, together, together / n.orders AS confidence,
+       together / n.orders / (m.orders / (SELECT count(DISTINCT order_id) FROM d)) AS lift
+FROM p JOIN n ON p.item = n.item JOIN n m ON p.other_item = m.item
+"""

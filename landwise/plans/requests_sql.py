@@ -2,6 +2,8 @@
 checking them on another engine over the same tables registered as views.
 Timestamps are compared as UTC instants."""
 
+from landwise.schemas import REQUEST_COLUMNS, REQUESTS
+
 CURRENT_REQUESTS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY unique_key ORDER BY last_updat_date DESC) AS rn
@@ -140,3 +142,39 @@ SELECT source, status, CAST(count(*) AS BIGINT) AS requests,
        count(*) / sum(count(*)) OVER (PARTITION BY source) AS share
 FROM {_CUR} c GROUP BY source, status
 """
+
+REQUEST_STATUS_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT ON (unique_key, last_updat_date) unique_key, last_updat_date, status FROM service_requests),
+f AS (SELECT *, CASE WHEN lag(status) OVER w IS DISTINCT FROM status THEN 1 ELSE 0 END AS new
+      FROM r WINDOW w AS (PARTITION BY unique_key ORDER BY last_updat_date)),
+p AS (SELECT *, sum(new) OVER (PARTITION BY unique_key ORDER BY last_updat_date) AS period FROM f),
+g AS (SELECT unique_key, any_value(status) AS status, min(last_updat_date) AS valid_from, count(*) AS updates
+      FROM p GROUP BY unique_key, period)
+SELECT unique_key, status, valid_from, lead(valid_from) OVER w AS valid_to, updates, lead(valid_from) OVER w IS NULL AS is_current
+FROM g WINDOW w AS (PARTITION BY unique_key ORDER BY valid_from)
+"""
+
+_SINCE = "TIMESTAMPTZ '2021-01-01 01:01:01+00'"
+_CHANGED = ", ".join(f"CASE WHEN n.{c} IS DISTINCT FROM o.{c} THEN '{c}' END" for c in REQUEST_COLUMNS)
+
+CHANGED_REQUESTS_SQL = f"""
+WITH o AS ({CURRENT_REQUESTS_SQL.replace("FROM service_requests", f"FROM service_requests WHERE last_updat_date < {_SINCE}")})
+SELECT CASE WHEN o.unique_key IS NULL THEN 'insert' ELSE 'update' END AS op,
+       CASE WHEN o.unique_key IS NULL THEN [] ELSE list_filter([{_CHANGED}], lambda x: x IS NOT NULL) END AS changed, n.*
+FROM {_CUR} n LEFT JOIN o ON n.unique_key = o.unique_key WHERE n.last_updat_date >= {_SINCE}
+"""
+
+_SQL_TYPES = {"timestamp": "TIMESTAMPTZ", "double": "DOUBLE", "bigint": "BIGINT"}
+_TYPED = [(f.name, _SQL_TYPES.get(f.dataType.simpleString())) for f in REQUESTS.fields]
+_FIELD = """nullif(CASE WHEN starts_with(f[{i}], '"') THEN replace(substr(f[{i}], 2, length(f[{i}]) - 2), '""', '"') ELSE f[{i}] END, '')"""
+
+LOAD_REQUEST_FILES_SQL = f"""
+WITH l AS (SELECT file_name, line_no, regexp_extract_all(value || ',', '("(?:[^"]|"")*"|[^",]*),', 1) AS f
+           FROM request_file_lines WHERE line_no > 1 AND value <> ''),
+t AS (SELECT file_name, line_no, len(f) AS n, {", ".join(f"{_FIELD.format(i=i + 1)} AS {c}" for i, c in enumerate(REQUEST_COLUMNS))} FROM l),
+v AS (SELECT file_name, line_no, {", ".join(f"try_cast({c} AS {t}) AS {c}" if t else c for c, t in _TYPED)},
+             n = 22 AND unique_key IS NOT NULL AND complaint IS NOT NULL AND status IS NOT NULL AND last_updat_date IS NOT NULL
+             AND {" AND ".join(f"({c} IS NULL OR try_cast({c} AS {t}) IS NOT NULL)" for c, t in _TYPED if t)} AS valid
+      FROM t)
+SELECT * EXCLUDE (valid) FROM v WHERE file_name NOT IN (SELECT file_name FROM v WHERE NOT valid)
+"""

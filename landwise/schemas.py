@@ -48,6 +48,13 @@ REQUEST_COLUMNS = (
     "long", "location", "council_district", "map_page", "map_tile",
 )
 
+_REQUEST_TYPES = {
+    "status_change_date": T.TimestampType(), "created_date": T.TimestampType(), "last_updat_date": T.TimestampType(),
+    "close_date": T.TimestampType(), "x_coords": T.DoubleType(), "y_coords": T.DoubleType(), "lat": T.DoubleType(),
+    "long": T.DoubleType(), "council_district": T.LongType(),
+}
+REQUESTS = T.StructType([T.StructField(c, _REQUEST_TYPES.get(c, T.StringType()), True) for c in REQUEST_COLUMNS])
+
 # Quarantined raw lines.
 LINES_RAW = T.StructType([
     T.StructField("file_name", T.StringType(), True),

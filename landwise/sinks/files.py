@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,7 +15,8 @@ from landwise.sinks import fs
 # CSV options that make an export read back to the same rows: RFC 4180 quote
 # doubling, no trimming, microsecond ISO timestamps with offset, LF line ends
 # and an explicit null marker, so null and the empty string stay distinct.
-# A string value equal to the null marker itself would read back as null.
+# A text that is itself the marker gets one more backslash in the file, which
+# reading takes away again.
 NULL_MARKER = "\\N"
 CSV_OPTIONS = {
     "header": "true",
@@ -31,6 +32,13 @@ CSV_OPTIONS = {
 }
 
 
+def _strings(df: DataFrame, pattern: str, change: Callable[[Column], Column]) -> DataFrame:
+    """Change the values of string columns that match ``pattern``."""
+    return df.select(*[
+        F.when(df[f"`{f.name}`"].rlike(pattern), change(df[f"`{f.name}`"])).otherwise(df[f"`{f.name}`"]).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else df[f"`{f.name}`"] for f in df.schema.fields])
+
+
 def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None,
               mode: str = "errorifexists") -> None:
     """Write CSV shards, each starting with a header line.  ``header``
@@ -39,13 +47,15 @@ def write_csv(df: DataFrame, path: str, header: Sequence[str] | None = None,
         if len(header) != len(df.columns):
             raise ValueError(f"header has {len(header)} labels for {len(df.columns)} columns")
         df = df.toDF(*header)
+    df = _strings(df, r"^\\+N\z", lambda c: F.concat(F.lit("\\"), c))
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back with the writer's options and the table's schema."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    stored = (spark.read.schema(schema).options(**CSV_OPTIONS)
+              .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return _strings(stored, r"^\\{2,}N\z", lambda c: F.substring(c, F.lit(2), F.length(c)))
 
 
 def run_stamp(run_ts: dt.datetime) -> str:

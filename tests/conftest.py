@@ -6,7 +6,7 @@ import pytest
 from landwise.session import build_session
 
 TABLES = ("food_order_lines", "name_file_lines", "name_counts", "service_requests",
-          "landing_files", "lineitem", "orders", "events")
+          "landing_files", "request_file_lines", "lineitem", "orders", "events")
 
 
 def data_root() -> str:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landwise.plans import jobs, jobs_sql, names_sql, orders_sql, requests_sql
+from landwise.schemas import ORDER_COLUMNS
 from landwise.sinks import fs
 from landwise.sinks.files import run_stamp
 from landwise.sources.tables import food_order_lines, landing_files, name_file_lines, service_requests
@@ -68,6 +69,7 @@ def test_clean_and_route_routes_complete_files(spark, duck, sf001):
                                fs.join(run_dir, "routed"))
     assert rep.total_count == rep.delivered_count + rep.other_count
     assert spark.table("landwise_route_ok.d").count() == rep.delivered_count
+    assert spark.table("landwise_route_ok.d").columns == list(ORDER_COLUMNS)
     assert spark.table("landwise_route_ok.o").where("status = 'delivered'").count() == 0
     assert rep.labels()[0] == f"Total Count:{rep.total_count}"
 

@@ -62,7 +62,7 @@ def test_totals_equal_python_sums(spark, rows):
                                                             timezones=st.just(dt.timezone.utc)))),
                 max_size=20))
 def test_csv_export_round_trip(spark, tmp_path_factory, rows):
-    rows = [(s, f, t) for s, f, t in rows if s != "\\N"]
+    rows += [("\\N", None, None), ("\\\\N", 1.0, None), ("\\", None, None), (None, None, None)]
     df = spark.createDataFrame(rows, "s string, f double, t timestamp")
     back = export_table(spark, df, str(tmp_path_factory.mktemp("csv") / "out"))
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)

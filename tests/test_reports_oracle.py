@@ -3,7 +3,7 @@
 import pytest
 
 from landwise.plans import (
-    landing, landing_sql, names, names_sql, orders, orders_sql, requests, requests_sql,
+    jobs, landing, landing_sql, names, names_sql, orders, orders_sql, requests, requests_sql,
 )
 from tests.compare import assert_same
 
@@ -40,6 +40,8 @@ CASES = [
     (orders.feedback_term_frequency_report, orders_sql.FEEDBACK_TERM_FREQUENCY_SQL, None),
     (orders.late_order_profile_report, orders_sql.LATE_ORDER_PROFILE_SQL, None),
     (orders.restaurant_daily_revenue_report, orders_sql.RESTAURANT_DAILY_REVENUE_SQL, None),
+    (orders.customer_retention_report, orders_sql.CUSTOMER_RETENTION_SQL, None),
+    (orders.dishes_ordered_together_report, orders_sql.DISHES_ORDERED_TOGETHER_SQL, None),
     (orders.route_orders_report, orders_sql.ROUTE_ORDERS_WITH_QUARANTINE_SQL, None),
     (requests.latest_request_state_report, requests_sql.CURRENT_REQUESTS_SQL, None),
     (requests.requests_by_complaint_report, requests_sql.REQUESTS_BY_COMPLAINT_SQL, None),
@@ -53,6 +55,9 @@ CASES = [
     (requests.close_within_sla_report, requests_sql.CLOSE_WITHIN_SLA_SQL, None),
     (requests.daily_open_backlog_report, requests_sql.DAILY_OPEN_BACKLOG_SQL, None),
     (requests.requests_by_channel_report, requests_sql.REQUESTS_BY_CHANNEL_SQL, None),
+    (jobs.request_status_history_run, requests_sql.REQUEST_STATUS_HISTORY_SQL, None),
+    (jobs.changed_requests_since_run, requests_sql.CHANGED_REQUESTS_SQL, None),
+    (jobs.load_request_files_run, requests_sql.LOAD_REQUEST_FILES_SQL, None),
     (landing.name_reject_reasons_report, landing_sql.NAME_REJECT_REASONS_SQL, None),
 ]
 
