@@ -1,7 +1,11 @@
-"""Command line: run a named report over a table folder and write its result.
+"""Command line: run a named report over a table folder, or one of the jobs.
 
     python -m landwise list
     python -m landwise run <report> <tables-folder> <output-folder> [--format parquet|csv]
+    python -m landwise load <csv-folder> <table> "<column type, ...>" [--skip-rows n]
+    python -m landwise route <orders-folder> <delivered-table> <other-table> <quarantine-table> <output-folder>
+    python -m landwise ingest <names-folder> <table> <rejects-table> <audit-table> <archive-folder>
+    python -m landwise export <table> <output-folder> [--since <column> <time>]
 
 Works the same under ``spark-submit``; the session picks up the cluster's
 settings and adds the landwise defaults.
@@ -10,12 +14,18 @@ settings and adds the landwise defaults.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
+import os
 import sys
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from landwise.plans import landing, models, names, orders, requests
+from landwise.plans import jobs, landing, models, names, orders, requests
+from landwise.session import build_session, new_run_dir
+from landwise.sinks.files import export_since, write_csv
+from landwise.sources.lines import list_files, read_text_lines
 
 _MODULES = (landing, names, orders, requests, models)
 
@@ -30,6 +40,43 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> str:
+    schema = spark.createDataFrame([], args.columns).schema
+    return f"{args.table}: {jobs.load_csv_table(spark, args.folder, args.table, schema, args.skip_rows)} rows"
+
+
+def _route(spark: SparkSession, args: argparse.Namespace) -> str:
+    report = jobs.route_with_quarantine(spark, read_text_lines(spark, args.folder), args.delivered, args.other,
+                                        args.quarantine, args.output)
+    return "\n".join(report.labels())
+
+
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
+    copies = jobs.audited_ingest(
+        spark, read_text_lines(spark, args.folder), list_files(spark, args.folder), args.table, args.rejects, args.audit,
+        os.path.abspath(args.folder) if "://" not in args.folder else args.folder, args.archive,
+        dt.datetime.now(dt.timezone.utc), new_run_dir(spark, "ingest"))
+    return f"{copies.count()} files ingested and archived"
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> str:
+    if args.since:
+        column, cutoff = args.since
+        return export_since(spark.table(args.table), column, F.lit(cutoff).cast("timestamp"), args.output,
+                            dt.datetime.now(dt.timezone.utc))
+    write_csv(spark.table(args.table), args.output)
+    return args.output
+
+
+# Each job with its positional arguments.
+_JOBS = {
+    "load": (_load, "load CSV files into a typed table", ("folder", "table", "columns")),
+    "route": (_route, "clean food orders and split them by status", ("folder", "delivered", "other", "quarantine", "output")),
+    "ingest": (_ingest, "validate, load, audit and archive name files", ("folder", "table", "rejects", "audit", "archive")),
+    "export": (_export, "write a table as CSV", ("table", "output")),
+}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="landwise")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -39,13 +86,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables")
     run.add_argument("output")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    commands = {}
+    for name, (_, text, arguments) in _JOBS.items():
+        commands[name] = sub.add_parser(name, help=text)
+        for argument in arguments:
+            commands[name].add_argument(argument)
+    commands["load"].add_argument("--skip-rows", type=int, default=0)
+    commands["export"].add_argument("--since", nargs=2, metavar=("COLUMN", "TIME"))
     args = parser.parse_args(argv)
+    if args.command in _JOBS:
+        sys.stdout.write(_JOBS[args.command][0](build_session(f"landwise-{args.command}"), args) + "\n")
+        return 0
     if args.command == "list":
         sys.stdout.write("\n".join(reports()) + "\n")
         return 0
-    from landwise.session import build_session
-    from landwise.sinks.files import write_csv
-
     fn = reports().get(args.report)
     if fn is None:
         parser.error(f"unknown report {args.report!r}; see 'list'")

@@ -432,73 +432,49 @@ def upsert_request_states(spark: SparkSession, feed: DataFrame, state_table: str
 
 # Requests quarantine -------------------------------------------------------------------
 
-def quarantine_requests(spark: SparkSession, feed: DataFrame, clean_path: str) -> DataFrame:
-    """Write usable feed rows unchanged to a clean folder and return the
+def quarantine_requests(feed: DataFrame, clean_table: str) -> DataFrame:
+    """Append usable feed rows unchanged to a clean table and return the
     others with the first reason that applies."""
     from landwise.plans.requests import invalid_requests, valid_requests
 
-    valid_requests(feed).write.mode("errorifexists").parquet(clean_path)
+    append(valid_requests(feed), clean_table)
     return invalid_requests(feed)
 
 
 # Resumable ingest ----------------------------------------------------------------------
 
 def resumable_ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, out_dir: str,
-                     run_ts: dt.datetime, files_per_batch: int = 64,
-                     max_batches: int | None = None) -> DataFrame:
+                     run_ts: dt.datetime, table: str | None = None, max_files: int | None = None) -> DataFrame:
     """Ingest name files in arrival order (ties by file name) so that a stop
     at any moment followed by any number of restarts ends in the same state
     as one uninterrupted run.
 
-    Files go in batches.  For each batch the accepted rows and then the
-    audit rows are written with dynamic partition overwrite keyed by source
-    file, so writing a file again replaces its earlier partial output
-    instead of duplicating it; a progress marker for the batch's files is
-    appended last.  A restart skips files with a marker.  ``max_batches``
-    stops after that many batches (to pause a long backlog).  Returns the
-    audit table as it stands.
+    A run takes all files that have no audit row yet, or the ``max_files``
+    earliest of them, in one pass.  It writes the accepted rows first, in a
+    folder per source file, so that a file that was stopped in between replaces
+    its earlier output instead of repeating it.  The audit rows come last: a file
+    with an audit row is done and never touched again.  ``table`` exposes the
+    accepted rows as name, gender and count.  Returns the audit as it stands.
     """
-    accepted_path = fs.join(out_dir, "accepted")
-    audit_path = fs.join(out_dir, "audit")
-    progress_path = fs.join(out_dir, "progress")
-    listed = files.select("file_name", F.unix_micros("arrived_at").alias("arrived_us"))
-    if fs.exists(progress_path):
-        listed = listed.join(spark.read.parquet(progress_path).select("file_name"), "file_name", "left_anti")
-    # Batches are consecutive arrival-time ranges.  Only the range bounds
-    # (one value per batch) reach the driver, never the file listing; a
-    # file's exactly-once outcome rests on its own marker, not on which
-    # batch it falls in.
-    stats = listed.agg(F.count(F.lit(1)).alias("n"), F.max("arrived_us").alias("last")).first()
-    n_batches = -(-stats.n // files_per_batch) if stats.n else 0
-    bounds: list[int] = []
-    if n_batches > 1:
-        qs = [i / n_batches for i in range(1, n_batches)]
-        bounds = sorted(set(listed.agg(F.percentile_approx("arrived_us", qs, 10_000)).first()[0]))
-    edges = [None, *bounds, None]
-    data = data_lines(lines)
-    done = 0
-    for lo, hi in zip(edges[:-1], edges[1:]):
-        if max_batches is not None and done >= max_batches:
-            break
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("arrived_us") > F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("arrived_us") <= F.lit(hi))
-        batch_files = listed.where(cond).select("file_name")
-        batch_data = data.join(batch_files, "file_name", "left_semi")
-        tagged = validate_name_lines(batch_data)
-        (tagged.where("accepted").select("name", "gender", "count", F.col("file_name").alias("source_file"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(accepted_path))
-        audit = ingest_audit(batch_data, batch_files, run_ts).withColumn("source_file", F.col("filename"))
-        (audit.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("source_file").parquet(audit_path))
-        batch_files.withColumn("run_ts", F.lit(run_ts).cast("timestamp")).write.mode("append").parquet(progress_path)
-        done += 1
-    if not fs.exists(audit_path):
-        return spark.createDataFrame([], schemas.AUDIT)
-    return spark.read.parquet(audit_path).select(*schemas.AUDIT.fieldNames())
+    accepted_path, audit_path = fs.join(out_dir, "accepted"), fs.join(out_dir, "audit")
+    waiting = files.select("file_name", "arrived_at")
+    if fs.exists(audit_path):
+        audited = spark.read.schema(schemas.AUDIT).parquet(audit_path)
+        waiting = waiting.join(audited.select(F.col("filename").alias("file_name")), "file_name", "left_anti")
+    if max_files is not None:
+        waiting = waiting.orderBy("arrived_at", "file_name").limit(max_files)
+    # Stored, so that both writes below see the same files and know how few they are.
+    waiting_path = new_run_dir(spark, "waiting-files")
+    waiting.select("file_name").write.parquet(waiting_path)
+    waiting = spark.read.parquet(waiting_path)
+    data = data_lines(lines).join(waiting, "file_name", "left_semi")
+    (validate_name_lines(data).where("accepted").select("name", "gender", "count", F.col("file_name").alias("source_file"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(accepted_path))
+    ingest_audit(data, waiting, run_ts).write.mode("append").parquet(audit_path)
+    if table:
+        ensure_external(spark, table, schemas.NAMES, accepted_path)
+        spark.catalog.refreshTable(table)
+    return spark.read.schema(schemas.AUDIT).parquet(audit_path)
 
 
 # Scheduled extract with a saved high-water mark ----------------------------------------------
@@ -649,15 +625,15 @@ def upsert_request_states_run(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_invalid_requests_run(spark: SparkSession, root: str) -> DataFrame:
     from landwise.sources.tables import service_requests
-    run_dir = new_run_dir(spark, "request_quarantine")
-    return quarantine_requests(spark, service_requests(spark, root), fs.join(run_dir, "clean_requests"))
+    _, db = _run_space(spark, "request_quarantine")
+    return quarantine_requests(service_requests(spark, root), f"{db}.clean_requests")
 
 
 def resumable_name_ingest_run(spark: SparkSession, root: str) -> DataFrame:
     from landwise.sources.tables import landing_files, name_file_lines
-    run_dir = new_run_dir(spark, "resumable_ingest")
+    run_dir, db = _run_space(spark, "resumable_ingest")
     files = landing_files(spark, root).where(F.col("kind") == "names")
-    audit = resumable_ingest(spark, name_file_lines(spark, root), files, run_dir, _utc_now())
+    audit = resumable_ingest(spark, name_file_lines(spark, root), files, run_dir, _utc_now(), f"{db}.names")
     return audit.select("filename", "inserts", "rejects", "total")
 
 

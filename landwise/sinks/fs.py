@@ -7,6 +7,7 @@ through Spark readers and writers.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.fs as pafs
@@ -26,6 +27,15 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def files_under(path: str) -> list[tuple[str, dt.datetime]]:
+    """Relative path and modification time of every file under ``path``, but for
+    those that Spark's readers ignore (a name that starts with ``_`` or ``.``)."""
+    fs, p = resolve(path)
+    found = fs.get_file_info(pafs.FileSelector(p, recursive=True))
+    names = [(f.path[len(p.rstrip("/")) + 1:], f.mtime) for f in found if f.type == pafs.FileType.File]
+    return [(name, time) for name, time in names if not any(part[0] in "_." for part in name.split("/"))]
+
+
 def makedirs(path: str) -> None:
     fs, p = resolve(path)
     fs.create_dir(p, recursive=True)

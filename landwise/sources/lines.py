@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landwise.sinks import fs
+
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Every line but each file's first (its header), whatever the first line
@@ -51,6 +53,14 @@ def read_text_lines(spark: SparkSession, root: str) -> DataFrame:
     return number_lines(raw, root)
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``: ``file_name`` as in ``read_text_lines`` and
+    ``arrived_at``, its modification time.  Spark's readers pass over empty
+    files, so this asks the file system."""
+    found = fs.files_under(root)
+    return spark.createDataFrame(found, "file_name string, arrived_at timestamp")
+
+
 def _absolute(root: str) -> str:
     if "://" not in root and not root.startswith("file:"):
         return os.path.abspath(root)

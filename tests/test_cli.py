@@ -1,4 +1,4 @@
-"""The command line runs a report by name and writes its result."""
+"""The command line runs reports and jobs."""
 
 import os
 
@@ -18,3 +18,26 @@ def test_run_writes_csv(spark, sf0001, tmp_path):
     assert files
     header = (out / files[0]).read_text(encoding="utf-8").splitlines()[0]
     assert header.startswith("total_count,delivered_count,other_count")
+
+
+def test_jobs_run_from_paths_and_table_names(spark, tmp_path, capsys):
+    # Made-up files for the test.
+    spark.sql("CREATE DATABASE IF NOT EXISTS landwise_cli")
+    for kind, name, text in (("names", "yob2000.csv", "Name,Gender,Count\nAda,F,12\nBo,M,x\n"), ("names", "empty.csv", ""),
+                             ("orders", "day.csv", "header\nC1,01-01-2020,1:00:00,O1,Soup:,9,UPI,Inn,Delivered,5,ok\nshort\n"),
+                             ("typed", "t.csv", "name,n\nAda,1\n\"Bo, \"\"B\"\"\",2\n")):
+        (tmp_path / kind).mkdir(exist_ok=True)
+        (tmp_path / kind / name).write_text(text, encoding="utf-8")
+    folder = str(tmp_path)
+    assert main(["load", f"{folder}/typed", "landwise_cli.typed", "name string, n bigint", "--skip-rows", "1"]) == 0
+    assert {tuple(r) for r in spark.table("landwise_cli.typed").collect()} == {("Ada", 1), ('Bo, "B"', 2)}
+    main(["route", f"{folder}/orders", "landwise_cli.d", "landwise_cli.o", "landwise_cli.q", f"{folder}/routed"])
+    assert "Total Count:1" in capsys.readouterr().out
+    assert [r.items for r in spark.table("landwise_cli.d").collect()] == ["soup"]
+    assert [r.raw for r in spark.table("landwise_cli.q").collect()] == ["short"]
+    main(["ingest", f"{folder}/names", "landwise_cli.n", "landwise_cli.r", "landwise_cli.a", f"{folder}/kept"])
+    assert [tuple(r) for r in spark.table("landwise_cli.n").collect()] == [("Ada", "F", 12)]
+    assert {(r.filename, r.total) for r in spark.table("landwise_cli.a").collect()} == {("yob2000.csv", 2), ("empty.csv", 0)}
+    assert sorted(os.listdir(f"{folder}/kept/archive")) == ["empty.csv", "yob2000.csv"]
+    main(["export", "landwise_cli.n", f"{folder}/exported"])
+    assert any(f.endswith(".csv") for f in os.listdir(f"{folder}/exported"))

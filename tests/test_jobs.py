@@ -3,6 +3,7 @@ brute force over the same tables."""
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -179,12 +180,21 @@ def test_resumable_ingest_survives_stops(spark, duck, sf001, tmp_path):
     lines = name_file_lines(spark, sf001)
     out = str(tmp_path / "ingest")
     ts = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    jobs.resumable_ingest(spark, lines, files, out, ts, files_per_batch=2, max_batches=1)
-    jobs.resumable_ingest(spark, lines, files, out, ts, files_per_batch=2, max_batches=1)
-    audit = jobs.resumable_ingest(spark, lines, files, out, ts, files_per_batch=2)
+    spark.sql("CREATE DATABASE IF NOT EXISTS landwise_resumed")
+    jobs.resumable_ingest(spark, lines, files, out, ts, max_files=2)
+    # As if a run had stopped between its accepted rows and its audit.
+    jobs.resumable_ingest(spark, lines, files, str(tmp_path / "other"), ts, max_files=5)
+    for folder in (tmp_path / "other" / "accepted").glob("source_file=*"):
+        if not (tmp_path / "ingest" / "accepted" / folder.name).exists():
+            shutil.copytree(folder, tmp_path / "ingest" / "accepted" / folder.name)
+    later = ts + dt.timedelta(days=1)
+    jobs.resumable_ingest(spark, lines, files, out, later, "landwise_resumed.names", max_files=2)
+    audit = jobs.resumable_ingest(spark, lines, files, out, later, "landwise_resumed.names")
+    assert audit.where(F.col("date_inserted") == F.lit(ts)).count() == 2
     assert_same(audit.select("filename", "inserts", "rejects", "total"), duck, jobs_sql.INGEST_AUDIT_SQL)
-    accepted = spark.read.parquet(f"{out}/accepted").count()
-    assert accepted == sum(r.inserts for r in audit.collect())
+    loaded = spark.table("landwise_resumed.names")
+    assert loaded.columns == ["name", "gender", "count"]
+    assert loaded.count() == sum(r.inserts for r in audit.collect())
 
 
 def test_scheduled_extract_covers_feed_once(spark, sf001):
