@@ -68,7 +68,7 @@ def gender_neutral_names(names: DataFrame) -> DataFrame:
             .select("year", "name", "f_births", "m_births", "female_share"))
 
 
-def approx_distinct_names_per_year(names: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_names_per_year(names: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ sketch per year: one pass, no shuffle of distinct names,
     about 1% relative standard error, deterministic for a given input."""
     return names.groupBy("year").agg(

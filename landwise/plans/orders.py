@@ -105,7 +105,7 @@ def top_restaurants(records: DataFrame, k: int = 10) -> DataFrame:
         "restaurant", "delivered_orders", "rank")
 
 
-def approx_distinct_customers(records: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_customers(records: DataFrame, rsd: float = 0.02) -> DataFrame:
     return records.groupBy("restaurant").agg(
         F.approx_count_distinct("customer_id", rsd=rsd).cast("bigint").alias("est_customers"))
 

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every landwise job assumes: UTC wall clock, adaptive execution
 # (runtime coalescing, skew-join splitting and size-checked broadcast
-# conversion), and Arrow for the few pandas-backed steps.
+# conversion), Arrow for the few pandas-backed steps, and stream state on disk,
+# as it grows with the keys of a stream.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
