@@ -3,8 +3,10 @@
 Documents are sets of word shingles.  Copies with equal sets count as one.
 Signatures come from one-permutation hashing (see ``minhash``); sets whose
 signatures agree in a band meet in a bucket.  A bucket of n sets offers n - 1
-candidate pairs, from every set to a hub, not all n * n / 2.  Every candidate
-is confirmed on the full sets before it links two documents.
+candidate pairs, from every set to a hub, not all n * n / 2.  Sets that their
+hubs leave in different groups are then compared by their rarest shingles, which
+finds every pair that is left.  Every candidate is confirmed on the full sets
+before it links two documents.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ def _sets(batch: pa.RecordBatch, shingle_words: int) -> list[np.ndarray]:
     return [minhash.shingle_set(codes[a:b], shingle_words) for a, b in zip(at[:-1], at[1:], strict=True)]
 
 
+def _contents(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary())
+
+
 def _profiles(shingle_words: int, percent: int):
     bands, rows = minhash.band_shape(percent / 100)
 
@@ -45,7 +51,7 @@ def _profiles(shingle_words: int, percent: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"),
                 pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                _contents(sets),
                 pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(codes.ravel())),
             ], ["id", "n_shingles", "content", "bands"])
 
@@ -59,7 +65,8 @@ def _shingles(shingle_words: int):
             ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
             flat = np.concatenate(sets).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))], ["id", "shingles"])
+                [batch.column("id"), _contents(sets), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
+                ["id", "content", "shingles"])
 
     return run
 
@@ -75,6 +82,36 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("src", "dst").distinct())
 
 
+def _first_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles of every set among which it shares one with each similar set of another label.
+
+    All sets order their shingles alike, those of the fewest labels first.  Sets
+    with enough in common can't have all of it at their ends, so the first common
+    shingle has a low ``place`` in both.  Shingles of one label only count as
+    places.  ``major`` is the label that has a shingle most often."""
+    each = sets.select("id", "content", "label", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = (each.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+              .groupBy("shingle").agg(F.count("*").alias("labels"), F.max_by("label", F.struct("n", "label")).alias("major"))
+              .where("labels > 1"))
+    ordered = (each.join(shared, "shingle").groupBy("id", "content", "label", "size")
+               .agg(F.sort_array(F.collect_set(F.struct("labels", "shingle", "major"))).alias("shared")))
+    alone = F.col("size") - F.size("shared")
+    return (ordered.select("id", "label", "size", alone.alias("alone"), F.posexplode("shared").alias("at", "s"))
+            .select("id", "label", "size", (F.col("alone") + F.col("at")).alias("place"), "s.shingle", "s.major")
+            .where(100 * (F.col("size") - F.col("place")) >= percent * F.col("size")))
+
+
+def _pairs_between_labels(first: DataFrame, percent: int) -> DataFrame:
+    """All pairs of different labels that may be similar enough, from their first shingles."""
+    a, b = first.where("label <> major").alias("a"), first.alias("b")
+    needed = percent * (F.col("a.size") + F.col("b.size"))
+    # A shingle's most frequent label is on one side only, so a large group doesn't meet itself.
+    return (a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.label") != F.col("b.label"))
+                   & ((100 + percent) * (F.col("a.size") - F.col("a.place")) >= needed)
+                   & ((100 + percent) * (F.col("b.size") - F.col("b.place")) >= needed))
+            .select(F.least("a.id", "b.id").alias("src"), F.greatest("a.id", "b.id").alias("dst")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Group documents that are linked by near copies.
@@ -114,7 +151,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     standing = members.groupBy("id").agg(F.sum("members").alias("standing"))
     members = saved(members.join(standing, "id").select("id", "bucket", "standing"), "ranked")
     sets = saved(docs.join(standing.select("id"), "id", "left_semi")
-                 .mapInArrow(_shingles(shingle_words), f"id {id_type}, shingles array<bigint>"), "sets")
+                 .mapInArrow(_shingles(shingle_words), f"id {id_type}, content binary, shingles array<bigint>"), "sets")
 
     hubs = members.groupBy("bucket").agg(F.max_by("id", F.struct("standing", "id")).alias("best"),
                                          F.min("id").alias("least"))
@@ -127,7 +164,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
             break
         links = found if links is None else links.unionByName(found)
         labels = connected_components(spark, links)
-        # Buckets that still hold several groups get another hub, until no hub adds a link.
+        # Buckets that still hold several groups get another hub, while hubs add links.
         placed = members.join(labels.withColumnRenamed("node", "id"), "id", "left").select(
             "id", "bucket", F.coalesce("label", "id").alias("label"))
         hubs = (placed.groupBy("bucket")
@@ -137,6 +174,14 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         pairs = (placed.join(hubs, "bucket").where(F.col("label") != F.col("hub.label"))
                  .select("id", F.col("hub.id").alias("dst")))
 
+    # What is left in such buckets is compared without hubs.
+    apart = placed.join(hubs.select("bucket"), "bucket", "left_semi").select("id", "label").distinct()
+    apart = sets.join(apart.join(classes.select("id", "content"), "id"), ["id", "content"])
+    first = saved(_first_shingles(apart, percent), "first-shingles")
+    found = saved(_confirmed(_pairs_between_labels(first, percent), sets, percent), "links-apart")
+    if not found.isEmpty():
+        labels = connected_components(spark, links.unionByName(found))
+
     groups = (classes.select("content", "id")
               .join(labels.select(F.col("node").alias("id"), "label"), "id", "left")
               .select("content", F.coalesce("label", "id").alias("component_id")))

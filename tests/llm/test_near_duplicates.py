@@ -49,6 +49,24 @@ def test_equals_brute_force(spark, size, percent):
     assert got == brute_force(rows, size, percent)
 
 
+def test_equals_brute_force_in_a_family_of_related_texts(spark):
+    # Made-up texts with one long part in common: all are just too different, but for some pairs.
+    dice = random.Random(11)
+    own = lambda n: [f"w{dice.randrange(10 ** 9)}" for _ in range(n)]
+    common, rows = own(600), []
+    for k in range(380):
+        part = own(60)
+        rows.append((2 * k, " ".join(common + part)))
+        if k % 19 == 0:
+            rows.append((2 * k + 1, " ".join(common + part[:16] + own(44))))
+    dice.shuffle(rows)
+    wanted = brute_force(rows, 3, 85)
+    assert sum(not kept for _, _, kept in wanted.values()) == 20
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, shingle_words=3, percent=85).collect()}
+    assert got == wanted
+
+
 def test_empty_table_and_repeated_rows(spark):
     docs = spark.createDataFrame([(7, "a b c d e f"), (7, "a b c d e f"), (3, "A b c d e f"), (None, "a b c d e f")],
                                  "doc_id bigint, text string")
