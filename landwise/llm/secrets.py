@@ -23,6 +23,8 @@ MIN_ASSIGNED = 12
 
 WINDOW = 20
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+# What stands between the equals signs of a candidate; they belong to it only as padding at the end.
+VALUE = r"[A-Za-z0-9+/_-]{20,}(?:={1,2}\z)?"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
@@ -35,7 +37,7 @@ class CharacterClass(NamedTuple):
 
 # The first class that a candidate fits counts.
 CLASSES = (
-    CharacterClass(r"^[0-9a-fA-F]+\z", 3.0),
+    CharacterClass(r"^[0-9a-fA-F]+={0,2}\z", 3.0),
     CharacterClass(r"^[A-Za-z0-9]+\z", 3.7),
     CharacterClass(r"^[A-Za-z0-9+/_=-]+\z", 3.9),
 )
@@ -104,10 +106,21 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allowed: Seq
     def bits(x: Column) -> Column:
         return F.coalesce(*(F.when(x["value"].rlike(c.pattern), F.lit(c.bits)) for c in classes), F.lit(99.0))
 
-    found = F.transform(F.filter(located(text, CANDIDATE), suspicious), lambda x: let(
-        random_window(x["value"], bits(x)), lambda w: F.struct(
-            F.lit("entropy").alias("kind"), (x["start"] + w["from"]).alias("start"), (x["start"] + w["to"]).alias("end"))))
-    return F.filter(found, lambda s: s["start"].isNotNull())
+    def random_parts(strings: Column) -> Column:
+        found = F.transform(F.filter(strings, suspicious), lambda x: let(
+            random_window(x["value"], bits(x)), lambda w: F.struct(
+                F.lit("entropy").alias("kind"), (x["start"] + w["from"]).alias("start"), (x["start"] + w["to"]).alias("end"))))
+        return F.filter(found, lambda s: s["start"].isNotNull())
+
+    def judged(x: Column) -> Column:
+        # A value is judged without its name.  One too short for that is judged with it.
+        values = F.transform(located(x["value"], VALUE), lambda v: F.struct(
+            v["value"].alias("value"), (x["start"] + v["start"]).alias("start"), (x["start"] + v["end"]).alias("end")))
+        whole = F.filter(F.array(x), lambda w: w["value"].contains("="))
+        return let(random_parts(values), lambda alone: F.concat(alone, F.filter(
+            random_parts(whole), lambda w: ~F.exists(alone, lambda v: (v["end"] >= w["end"]) & (v["start"] < w["end"])))))
+
+    return F.flatten(F.transform(located(text, CANDIDATE), judged))
 
 
 def _named(kind: str, spans: Column) -> Column:
