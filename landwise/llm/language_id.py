@@ -20,9 +20,10 @@ from landwise.llm.words import SPACED_FOLDED, slices, span_codes, text_bytes, wo
 
 GRAM_BITS, AFFIX_BITS, WORD_BITS = 16, 16, 18
 CHAIN_WORDS = 32
+# Longer runs without white space, as in Chinese or Thai, count as several words.
+MAX_WORD_BYTES = 48
 # Bounds of the training sample: documents per language, pieces of half a chain per document.
 DOCUMENTS, PIECES = 1000, 8
-MAX_PIECE_BYTES = 1000
 STEPS = 40
 UNDETERMINED = "und"
 
@@ -41,9 +42,27 @@ def _bucket(codes: np.ndarray, bits: int) -> np.ndarray:
     return ((codes * np.uint32(2654435761)) >> np.uint32(32 - bits)).astype(np.int32)
 
 
+def _words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_spans`` with words of up to MAX_WORD_BYTES, cut between characters."""
+    starts, ends, at = word_spans(raw, offsets, SPACED_FOLDED)
+    # A cut moves back by up to three bytes to the start of its character.
+    step = MAX_WORD_BYTES - 3
+    parts = np.where(ends - starts > MAX_WORD_BYTES, -(-(ends - starts) // step), 1)
+    if (parts == 1).all():
+        return starts, ends, at
+    first = np.concatenate([[0], np.cumsum(parts)])
+    nth = np.arange(first[-1]) - np.repeat(first[:-1], parts)
+    cuts = np.repeat(starts, parts) + nth * step
+    for _ in range(3):
+        cuts -= (nth > 0) & (raw[cuts] & 0xC0 == 0x80)
+    stops = np.append(cuts[1:], 0)
+    stops[first[1:] - 1] = ends
+    return cuts, stops, first[at]
+
+
 def features(texts: pa.Array) -> Features:
     raw, offsets = text_bytes(texts)
-    starts, ends, at = word_spans(raw, offsets, SPACED_FOLDED)
+    starts, ends, at = _words(raw, offsets)
     folded = (SPACED_FOLDED.value[raw] - np.uint64(1)).astype(np.uint32)
     # Words are seen between blanks, so trigrams and affixes know where a word starts and ends.
     before, after = np.roll(folded, 1), np.roll(folded, -1)
@@ -61,6 +80,18 @@ def features(texts: pa.Array) -> Features:
     return Features(grams, np.cumsum(sizes) - sizes, affixes, words, at)
 
 
+def _chains(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of every word in chains, and which places (chains x positions) hold a word.
+
+    Every text starts a new chain; chains end in padding, which says nothing."""
+    sizes = np.diff(at)
+    chains = -(-sizes // CHAIN_WORDS)
+    slot = np.arange(at[-1]) + np.repeat((np.cumsum(chains) - chains) * CHAIN_WORDS - at[:-1], sizes)
+    real = np.zeros((int(chains.sum()), CHAIN_WORDS), dtype=bool)
+    real.ravel()[slot] = True
+    return slot, real
+
+
 class Model(NamedTuple):
     """Weights per feature and language, and per change of language."""
 
@@ -79,16 +110,15 @@ class Model(NamedTuple):
     def word_probabilities(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Probability of each language for every word, and the n + 1 offsets of the texts in the words."""
         f = features(texts)
-        sizes = np.diff(f.at)
-        chains = -(-sizes // CHAIN_WORDS)
-        # Every text starts a new chain; chains end in padding, which says nothing.
-        slot = np.arange(len(f.words)) + np.repeat((np.cumsum(chains) - chains) * CHAIN_WORDS - f.at[:-1], sizes)
-        scores = np.zeros((int(chains.sum()) * CHAIN_WORDS, len(self.labels)), dtype=np.float32)
-        real = np.zeros(len(scores), dtype=bool)
-        scores[slot], real[slot] = self.scores(f), True
-        shape = (int(chains.sum()), CHAIN_WORDS)
-        nodes, _ = forward_backward(scores.reshape(*shape, len(self.labels)), real.reshape(shape), self.moves)
-        return nodes.reshape(scores.shape)[slot], f.at
+        slot, real = _chains(f.at)
+        return self.in_chains(f, slot, real)[0], f.at
+
+    def in_chains(self, f: Features, slot: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``forward_backward`` of words at these places, with the probabilities by word."""
+        scores = np.zeros((real.size, len(self.labels)), dtype=np.float32)
+        scores[slot] = self.scores(f)
+        nodes, expected = forward_backward(scores.reshape(*real.shape, len(self.labels)), real, self.moves)
+        return nodes.reshape(scores.shape)[slot], expected
 
 
 def forward_backward(scores: np.ndarray, real: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -114,31 +144,31 @@ def forward_backward(scores: np.ndarray, real: np.ndarray, moves: np.ndarray) ->
 
 
 def fit(texts: list[str], languages: list[str], steps: int = STEPS) -> Model:
-    """Train on pieces of text of CHAIN_WORDS / 2 words and one language each.
+    """Train on pieces of text of up to CHAIN_WORDS / 2 words and one language each.
 
     Two random pieces make a chain, so the model sees texts that change their
     language as well as texts that keep it."""
     labels = sorted(set(languages))
     order = np.random.default_rng(0).permutation(len(texts))
-    order = order[:len(order) // 2 * 2]
     f = features(pa.array([texts[i] for i in order], pa.string()))
-    size = CHAIN_WORDS // 2
-    if not len(order) or (np.diff(f.at) != size).any():
-        raise ValueError(f"training needs at least two pieces, each of {size} words")
-    truth = np.repeat([labels.index(languages[i]) for i in order], size)
+    sizes = np.diff(f.at)
+    if not len(order) or sizes.min() < 1 or sizes.max() > CHAIN_WORDS // 2:
+        raise ValueError(f"training needs pieces of 1 to {CHAIN_WORDS // 2} words")
+    truth = np.repeat([labels.index(languages[i]) for i in order], sizes)
     target = np.eye(len(labels), dtype=np.float32)[truth]
-    chains = truth.reshape(-1, CHAIN_WORDS)
+    slot, real = _chains(np.append(f.at[:-1:2], f.at[-1]))
+    chains = np.zeros(real.shape, dtype=np.int64)
+    chains.ravel()[slot] = truth
     moved = np.zeros((len(labels), len(labels)))
-    np.add.at(moved, (chains[:, :-1], chains[:, 1:]), 1)
+    np.add.at(moved, (chains[:, :-1][real[:, 1:]], chains[:, 1:][real[:, 1:]]), 1)
 
     model = Model(labels, *(np.zeros((1 << bits, len(labels)), dtype=np.float32) for bits in (GRAM_BITS, AFFIX_BITS, WORD_BITS)),
                   np.zeros_like(moved))
     squares = [np.full_like(w, 1e-6) for w in model[1:]]
     word_of_gram = np.repeat(np.arange(len(f.words)), np.diff(f.gram_starts, append=len(f.grams)))
-    real = np.ones(chains.shape, dtype=bool)
     for _ in range(steps):
-        nodes, expected = forward_backward(model.scores(f).reshape(*chains.shape, -1), real, model.moves)
-        error = target - nodes.reshape(len(truth), -1)
+        nodes, expected = model.in_chains(f, slot, real)
+        error = target - nodes
 
         def summed(index: np.ndarray, rows: np.ndarray, n: int, error: np.ndarray = error) -> np.ndarray:
             return np.stack([np.bincount(index, error[rows, k], n) for k in range(len(labels))], axis=1)
@@ -155,30 +185,31 @@ def fit(texts: list[str], languages: list[str], steps: int = STEPS) -> Model:
 
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Up to PIECES pieces of every text, evenly spread over it."""
+    """Up to PIECES pieces of every text, evenly spread over it; a short text is one piece."""
     size = CHAIN_WORDS // 2
     for batch in slices(batches):
         raw, offsets = text_bytes(batch.column("text"))
-        starts, ends, at = word_spans(raw, offsets, SPACED_FOLDED)
+        starts, ends, at = _words(raw, offsets)
         texts, languages = [], []
         for a, b, language in zip(at[:-1], at[1:], batch.column("lang").to_pylist(), strict=True):
-            for i in np.unique(np.linspace(a, b - size, PIECES).astype(int)) if b - a >= size else ():
-                if ends[i + size - 1] - starts[i] <= MAX_PIECE_BYTES:
-                    texts.append(raw[starts[i]:ends[i + size - 1]].tobytes().decode())
-                    languages.append(language)
+            for i in np.unique(np.linspace(a, max(a, b - size), PIECES).astype(int)) if b > a else ():
+                words = slice(i, min(i + size, b))
+                texts.append(b" ".join(raw[s:e].tobytes() for s, e in zip(starts[words], ends[words], strict=True)).decode())
+                languages.append(language)
         yield pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string()), "lang": pa.array(languages, pa.string())})
 
 
 def train(labelled: DataFrame, text_column: str = "text", language_column: str = "lang", documents: int = DOCUMENTS) -> Model:
-    """Train on about ``documents`` documents of each language (all where there are fewer).
+    """Train on about ``documents`` different texts of each language (all where there are fewer).
 
-    Documents are picked by a hash of their text.  Rows without a text or a
-    language are ignored, and so are texts under half a chain of words."""
+    Texts are picked by their hash.  Rows without a text or a language are
+    ignored, and so are texts without words."""
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).dropna()
-    counts = rows.groupBy("lang").agg((documents / F.count("*")).alias("share"))
+    counts = (rows.select("lang", F.xxhash64("text").alias("code")).distinct()
+              .groupBy("lang").agg((documents / F.count("*")).alias("share")))
     luck = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
     # One row per language.
-    sample = (rows.join(F.broadcast(counts), "lang").where(luck < F.col("share")).select("text", "lang")
+    sample = (rows.join(F.broadcast(counts), "lang").where(luck < F.col("share")).select("text", "lang").distinct()
               .mapInArrow(_pieces, "text string, lang string").toPandas().sort_values(["text", "lang"]))
     return fit(sample["text"].tolist(), sample["lang"].tolist())
 

@@ -42,6 +42,22 @@ def two_languages():
     return (lambda n: speak(["ka", "to", "mi", "ru"], n)), (lambda n: speak(["sch", "ent", "ung", "über"], n))
 
 
+def test_languages_of_short_unspaced_or_repeated_texts(spark, two_languages):
+    # Made-up texts: one language without blanks, one in short texts only, one with many copies of a few texts.
+    dice = random.Random(2)
+    a, b = two_languages
+    unspaced = lambda n: "".join(dice.choices("天地玄黄宇宙洪荒日月盈昃", k=n))
+    short = lambda: " ".join("".join(dice.choices(["ыл", "жо", "ве"], k=2)) for _ in range(3))
+    few = [b(40) for _ in range(3)]
+    rows = [(a(100), "a") for _ in range(40)] + [(unspaced(900), "zh") for _ in range(20)] + [(short(), "s") for _ in range(30)]
+    rows += [(t, "b") for t in few for _ in range(400)]
+    model = language_id.train(spark.createDataFrame(rows, "text string, lang string"), documents=20)
+    assert model.labels == ["a", "b", "s", "zh"]
+    new = [(a(30), "a"), (b(30), "b"), (short(), "s"), (unspaced(700), "zh"), (unspaced(5), "zh"), (f"{unspaced(400)} {a(4)}", "zh")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(new)], "doc_id int, text string")
+    assert [r.language for r in language_id.identify(docs, model).orderBy("doc_id").collect()] == [x for _, x in new]
+
+
 def test_code_switching_and_odd_rows(spark, two_languages):
     a, b = two_languages
     rows = [(a(100), "a") for _ in range(40)] + [(b(100), "b") for _ in range(40)] + [(None, "a"), (a(50), None), ("x", "a")]
