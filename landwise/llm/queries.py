@@ -16,6 +16,7 @@ from landwise.llm.passages import drop_repeated_passages
 from landwise.llm.quality import judge
 from landwise.llm.secrets import scan_secrets, span_list
 from landwise.llm.token_files import read_tokens, write_tokens
+from landwise.llm.whitening import fit, whiten
 from landwise.session import new_run_dir
 from landwise.sources.tables import read_table
 
@@ -94,3 +95,20 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     """Words of every document, how many of them repeat passages of earlier ones, and a digest of the rest."""
     left = drop_repeated_passages(read_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """All complete embeddings on the four strongest components, one row for each of these.
+
+    ``deviation`` is null where it doesn't fit 64 bits."""
+    vectors = read_table(spark, root, "embeddings")
+    model = fit(vectors, components=4)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return (whiten(vectors, model)
+            .select("vec_id", F.expr("try_cast(deviation AS bigint)").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", F.get(explained, F.col("at")).alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
