@@ -67,22 +67,25 @@ def _sketches(texts: pa.Array, shingle_words: int) -> list[bytes]:
     return [sketch(shingle_set(codes[i:j], shingle_words)) for i, j in zip(at[:-1], at[1:], strict=True)]
 
 
-def with_fingerprints(docs: DataFrame, text_column: str = "text", into: str = "fingerprint",
-                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add a binary column with the fingerprint of every whole text.
-
-    Words are runs without ASCII white space, with A-Z lower-cased.  A text with
-    fewer words than a shingle is one shingle; a null text, or one without words,
-    has none.  Texts with equal words have equal fingerprints.  A column that
-    already has the name ``into`` is replaced.
+def with_fingerprints(docs: DataFrame, columns: dict[str, str] | None = None, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+    """Add binary columns with the fingerprints of whole texts.
+
+    ``columns`` names a new column for each text column; without it, ``text`` gets
+    ``fingerprint``.  Words are runs without ASCII white space, with A-Z lower-cased.
+    A text with fewer words than a shingle is one shingle; a null text, or one
+    without words, has none.  Texts with equal words have equal fingerprints.  A
+    column that already has the name of a new one is replaced.
     """
-    schema = T.StructType([f for f in docs.schema.fields if f.name != into] + [T.StructField(into, T.BinaryType())])
-    names = [f.name for f in schema.fields[:-1]]
+    columns = columns or {"text": "fingerprint"}
+    stay = [f for f in docs.schema.fields if f.name not in columns.values()]
+    schema = T.StructType(stay + [T.StructField(into, T.BinaryType()) for into in columns.values()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_column):
-            made = pa.array(_sketches(batch.column(text_column), shingle_words), pa.binary())
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), made], [*names, into])
+        for text in columns:
+            batches = slices(batches, text)
+        for batch in batches:
+            made = [pa.array(_sketches(batch.column(text), shingle_words), pa.binary()) for text in columns]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in stay), *made], schema.names)
 
     return docs.mapInArrow(run, schema)
 
