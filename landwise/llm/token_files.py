@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,8 +26,8 @@ from tokenizers import Tokenizer
 from landwise.llm.words import ASCII_SPACE, slices, text_bytes
 
 BLOCK_TOKENS = 1 << 20
-ENCODE_BYTES = 16 << 20
-CACHED_PIECES = 1 << 20
+ENCODE_BYTES = 4 << 20
+CACHED_PIECES = 1 << 18
 
 # Which of a group's 16 bytes are stored, by control byte.
 _STORED = np.arange(4) <= (np.arange(256)[:, None] >> np.arange(0, 8, 2) & 3)[:, :, None]
@@ -53,16 +55,22 @@ class TextEncoder:
     """Token ids of whole texts, encoding every distinct piece of text once.
 
     A byte-level tokenizer never joins a word with the white space after it, nor
-    an ASCII letter with a stop or comma, so texts are cut there and the ids of
-    their pieces are joined.  Other tokenizers get whole texts.
+    an ASCII letter with a stop or comma, so texts are cut there, and around added
+    tokens, and the ids of their pieces are joined.  Other tokenizers get whole texts.
+
+    With ``special_tokens``, a text that holds the name of a special token gets its
+    id there; without, the name is text like other text.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, special_tokens: bool = True):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
         parts = json.loads(definition)
         splitter = parts.get("pre_tokenizer") or {}
-        self.cuts = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not parts.get("normalizer")
+        added = [t for t in parts.get("added_tokens") or [] if special_tokens or not t["special"]]
+        self.cuts = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not parts.get("normalizer")
+                     and not any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added))
+        self.added = "|".join(re.escape(t["content"]) for t in sorted(added, key=lambda t: -len(t["content"])))
         self.leading = splitter.get("add_prefix_space", False)
         size = self.tokenizer.get_vocab_size()
         self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
@@ -98,6 +106,14 @@ class TextEncoder:
         lists = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
         self._add(rest, np.array([i for x in lists for i in x], dtype=np.uint32), np.array([len(x) for x in lists], dtype=np.int64))
 
+    def _added_tokens(self, texts: pa.Array, raw: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Byte spans of the added tokens that the texts hold."""
+        if self.added:
+            holds = pc.fill_null(pc.match_substring_regex(texts, self.added), False).to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(holds):
+                for found in re.finditer(self.added.encode(), raw[offsets[i]:offsets[i + 1]].tobytes()):
+                    yield int(offsets[i]) + found.start(), int(offsets[i]) + found.end()
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, and the n + 1 offsets of the texts in them; null is empty."""
         if not self.cuts or self.leading:
@@ -105,7 +121,11 @@ class TextEncoder:
                 [t or "" for t in texts.to_pylist()], add_special_tokens=False)]
             return np.array([i for x in lists for i in x], dtype=np.uint32), np.cumsum([0, *map(len, lists)])
         raw, offsets = text_bytes(texts)
-        starts = np.append(np.flatnonzero(_cuts(raw, offsets)), len(raw)).astype(np.int64)
+        cuts = _cuts(raw, offsets)
+        for first, last in self._added_tokens(texts, raw, offsets):
+            cuts[first:last] = False
+            cuts[[first, min(last, len(raw) - 1)]] = True
+        starts = np.append(np.flatnonzero(cuts), len(raw)).astype(np.int64)
         pieces = pa.LargeStringArray.from_buffers(
             len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(raw)).dictionary_encode()
         distinct = pieces.dictionary.to_pylist()
@@ -137,12 +157,12 @@ def _cuts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 _ENCODERS: dict[int, TextEncoder] = {}
 
 
-def _encoder(definition: str) -> TextEncoder:
+def _encoder(definition: str, special_tokens: bool) -> TextEncoder:
     """One encoder per Python worker, so that tasks share the pieces it knows."""
-    key = hash(definition)
+    key = hash((definition, special_tokens))
     if key not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[key] = TextEncoder(definition)
+        _ENCODERS[key] = TextEncoder(definition, special_tokens)
     return _ENCODERS[key]
 
 
@@ -159,10 +179,10 @@ def _block(part: int, before: int, doc_ids: pa.Array, sizes: np.ndarray, ids: np
     ], ["part", "tokens_before", "n_tokens", "ids", "sizes", "vocabulary", "control", "data"])
 
 
-def _encode(definition: str, end_id: int):
+def _encode(definition: str, end_id: int, special_tokens: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, before = _encoder(definition), TaskContext.get().partitionId(), 0
+        encoder, part, before = _encoder(definition, special_tokens), TaskContext.get().partitionId(), 0
         for batch in slices(batches, max_bytes=ENCODE_BYTES):
             ids, at = encoder.encode(batch.column("text"))
             ids = np.insert(ids, at[1:], end_id)
@@ -178,13 +198,14 @@ def _encode(definition: str, end_id: int):
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_column: str = "doc_id",
-                 text_column: str = "text", order_column: str | None = None) -> None:
+                 text_column: str = "text", order_column: str | None = None, special_tokens: bool = True) -> None:
     """Encode whole texts and write them to a new token dataset, by ascending
     ``order_column``, which is the id unless another one is named.
 
     ``end_id`` follows every document.  A null text is empty.  A null order comes
     first; rows that repeat an order follow each other by text.  Other columns are
-    ignored.  The tokenizer file is read here and sent to the tasks.
+    ignored.  The tokenizer file is read here and sent to the tasks.  The names of
+    special tokens in a text become these tokens, unless ``special_tokens`` is false.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
@@ -192,7 +213,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
                        F.col(order_column or id_column).alias("order"))
     id_type = rows.schema["id"].dataType.simpleString()
     (rows.repartitionByRange("order").sortWithinPartitions("order", "text")
-     .mapInArrow(_encode(definition, end_id), f"part int, tokens_before bigint, n_tokens bigint, ids array<{id_type}>, "
+     .mapInArrow(_encode(definition, end_id, special_tokens), f"part int, tokens_before bigint, n_tokens bigint, ids array<{id_type}>, "
                  "sizes array<bigint>, vocabulary binary, control binary, data binary")
      .write.option("compression", "zstd").parquet(path))
 

@@ -17,16 +17,17 @@ FOLDER = os.environ["TOKENIZER_DIR"]
 def texts():
     dice = random.Random(9)
     atoms = ["the", "The", " ", "  ", "\n", "\t", "\r\n", " ", " ", "　", "\u0085", ".", ",", "...", "'s", "'", "it's",
-             "é", "à", "日本", "😀", "123", "4.5", "(a)", "<|endoftext|>", "\x00", "\x1c", "_", "word", "É", "-", "́", "!?", "ß."]
+             "é", "à", "日本", "😀", "123", "4.5", "(a)", "<|endoftext|>", "<|endof", "text|>", "\x00", "\x1c", "_", "word", "É", "-", "́", "!?", "ß."]
     return [None, "", " ", "word", *("".join(dice.choices(atoms, k=dice.choice([2, 5, 40]))) for _ in range(3000))]
 
 
+@pytest.mark.parametrize("special_tokens", [True, False])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_pieces_encode_like_whole_texts(name):
+def test_pieces_encode_like_whole_texts(name, special_tokens):
     with open(os.path.join(FOLDER, name), encoding="utf-8") as f:
-        encoder = token_files.TextEncoder(f.read())
+        encoder = token_files.TextEncoder(f.read(), special_tokens)
     whole = Tokenizer.from_file(os.path.join(FOLDER, name))
-    whole.encode_special_tokens = True
+    whole.encode_special_tokens = not special_tokens
     for _ in range(2):
         ids, at = encoder.encode(pa.array(texts()))
         for t, a, b in zip(texts(), at[:-1], at[1:], strict=True):
@@ -54,7 +55,6 @@ def test_dataset_round_trip(spark, monkeypatch):
     token_files.write_tokens(docs, out, path, end_id=2)
     got = {r.doc_id: r for r in token_files.read_tokens(spark, out).collect()}
     whole, start = Tokenizer.from_file(path), 0
-    whole.encode_special_tokens = True
     assert len(got) == len(rows)
     for i, text, _ in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):
         ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 2], dtype="<u4")
