@@ -37,7 +37,7 @@ def shingle_set(codes: np.ndarray, size: int) -> np.ndarray:
 
 
 def _probes() -> np.ndarray:
-    return np.random.default_rng(1).integers(0, BINS, size=(64 * BINS, BINS), dtype=np.int32)
+    return np.random.default_rng(1).integers(0, BINS, size=(16 * BINS, BINS), dtype=np.uint8)
 
 
 _PROBES = _probes()
