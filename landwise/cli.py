@@ -5,6 +5,7 @@
     python -m landwise load <csv-folder> <table> "<column type, ...>" [--skip-rows n]
     python -m landwise route <orders-folder> <delivered-table> <other-table> <quarantine-table> <output-folder>
     python -m landwise ingest <names-folder> <table> <rejects-table> <audit-table> <archive-folder>
+    python -m landwise land <folder> <names-table> <delivered-table> <other-table> <rejects-table> <audit-table> <archive-folder> <work-folder> [--run-time t]
     python -m landwise export <table> <output-folder> [--since <column> <time>]
 
 Works the same under ``spark-submit``; the session picks up the cluster's
@@ -22,7 +23,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landwise.plans import jobs, landing, models, names, orders, requests
+from landwise.plans import jobs, landing, landing_run, models, names, orders, requests
 from landwise.session import build_session, new_run_dir
 from landwise.sinks.files import export_since, write_csv
 from landwise.sources.lines import list_files, read_text_lines
@@ -59,6 +60,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{copies.count()} files ingested and archived"
 
 
+def _land(spark: SparkSession, args: argparse.Namespace) -> str:
+    kind = (F.when(F.col("file_name").startswith(args.names_under), landing.NAMES_KIND)
+            .when(F.col("file_name").startswith(args.orders_under), landing.ORDERS_KIND))
+    lines, files = (df.withColumn("kind", kind).where("kind IS NOT NULL")
+                    for df in (read_text_lines(spark, args.folder), list_files(spark, args.folder)))
+    tables = landing_run.LandingTables(args.names, args.delivered, args.other, args.rejects, args.audit)
+    run_ts = dt.datetime.fromisoformat(args.run_time) if args.run_time else dt.datetime.now(dt.timezone.utc)
+    report = landing_run.ingest_landing_folder(
+        spark, lines, files, tables, os.path.abspath(args.folder) if "://" not in args.folder else args.folder,
+        args.archive, args.work, run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=dt.timezone.utc))
+    return "\n".join([*report.orders.labels(), f"{report.files.count()} files ingested and archived"])
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> str:
     if args.since:
         column, cutoff = args.since
@@ -73,6 +87,8 @@ _JOBS = {
     "load": (_load, "load CSV files into a typed table", ("folder", "table", "columns")),
     "route": (_route, "clean food orders and split them by status", ("folder", "delivered", "other", "quarantine", "output")),
     "ingest": (_ingest, "validate, load, audit and archive name files", ("folder", "table", "rejects", "audit", "archive")),
+    "land": (_land, "load, route, audit and archive all new files of a landing folder",
+             ("folder", "names", "delivered", "other", "rejects", "audit", "archive", "work")),
     "export": (_export, "write a table as CSV", ("table", "output")),
 }
 
@@ -92,6 +108,9 @@ def main(argv: list[str] | None = None) -> int:
         for argument in arguments:
             commands[name].add_argument(argument)
     commands["load"].add_argument("--skip-rows", type=int, default=0)
+    commands["land"].add_argument("--names-under", default="names/", help="where name files lie in the folder")
+    commands["land"].add_argument("--orders-under", default="food/", help="where order files lie in the folder")
+    commands["land"].add_argument("--run-time", help="time of the run, in UTC unless it says otherwise; now by default")
     commands["export"].add_argument("--since", nargs=2, metavar=("COLUMN", "TIME"))
     args = parser.parse_args(argv)
     if args.command in _JOBS:
