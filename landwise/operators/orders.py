@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landwise.functions.text import field, split_fields
+from landwise.operators.alignment import align_fields, learn_field_words
 from landwise.schemas import ORDER_COLUMNS
 
 MIN_ORDER_FIELDS = 11
@@ -119,3 +120,12 @@ def status_counts(records: DataFrame) -> DataFrame:
         F.concat(F.lit("Delivered count:"), F.col("delivered_count").cast("string")).alias("delivered_label"),
         F.concat(F.lit("Others count:"), F.col("other_count").cast("string")).alias("other_label"),
     )
+
+
+def repair_shifted_lines(data: DataFrame) -> DataFrame:
+    """The eleven fields of every order line with their own texts, where a comma
+    inside a field or a missing rating has shifted the later ones."""
+    fields = ORDER_COLUMNS[:MIN_ORDER_FIELDS]
+    rating = F.get("parts", F.lit(fields.index("ratings")))
+    words = learn_field_words(data, fields, optional=["ratings"], trusted=rating.rlike(r"^\s*[0-9.]+\s*$"))
+    return align_fields(data, words)
