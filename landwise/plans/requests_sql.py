@@ -178,3 +178,11 @@ v AS (SELECT file_name, line_no, {", ".join(f"try_cast({c} AS {t}) AS {c}" if t
       FROM t)
 SELECT * EXCLUDE (valid) FROM v WHERE file_name NOT IN (SELECT file_name FROM v WHERE NOT valid)
 """
+
+# Requests whose warning, 12 hours before the 48-hour limit, is due by the feed's latest update.
+DEADLINE_ALERTS_SQL = f"""
+SELECT unique_key, complaint, created_date + INTERVAL 36 HOUR AS warn_at, created_date + INTERVAL 48 HOUR AS due_at
+FROM ({CURRENT_REQUESTS_SQL}) r
+WHERE created_date + INTERVAL 36 HOUR <= (SELECT max(last_updat_date) FROM service_requests)
+  AND (close_date IS NULL OR close_date > created_date + INTERVAL 36 HOUR)
+"""
