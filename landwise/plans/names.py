@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landwise.functions.text import strip_ascii_spaces
 from landwise.operators.ranking import rank_desc, top_k_with_ties
+from landwise.operators.sampling import weighted_sample
+from landwise.operators.spelling import one_letter_variants
 from landwise.sources.tables import name_counts
 
 KEY = ("name", "gender", "year")
@@ -180,3 +183,48 @@ def approx_top_names_report(spark: SparkSession, root: str) -> DataFrame:
 
 def name_count_quantiles_report(spark: SparkSession, root: str) -> DataFrame:
     return name_count_quantiles(name_counts(spark, root))
+
+
+def name_spelling_variants(names: DataFrame) -> DataFrame:
+    """Pairs of spellings that differ by one letter, the one with more births first.
+
+    A spelling is a name without outer spaces in lower case."""
+    spelling = F.lower(strip_ascii_spaces("name"))
+    births = (names.groupBy(spelling.alias("spelling")).agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("births"))
+              .where("spelling <> ''"))
+    named = lambda side: births.select(F.col("spelling").alias(side), F.col("births").alias(f"{side}_births"))
+    pairs = one_letter_variants(births, "spelling").join(named("first"), "first").join(named("second"), "second")
+    swap = F.col("second_births") > F.col("first_births")
+    pick = lambda a, b: F.when(swap, F.col(b)).otherwise(F.col(a))
+    return pairs.select(pick("first", "second").alias("name"), pick("second", "first").alias("variant"),
+                        F.greatest("first_births", "second_births").alias("births"),
+                        F.least("first_births", "second_births").alias("variant_births"))
+
+
+def birth_subtotals(names: DataFrame) -> DataFrame:
+    """Births and rows by decade, gender and initial, with subtotals.
+
+    ``level`` names the last column that a row is broken down by, and so tells a
+    subtotal from a group whose gender is missing.  Subtotals add up the lowest
+    level, not the rows."""
+    lowest = names.groupBy(
+        (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade"), "gender",
+        F.upper(F.substring(strip_ascii_spaces("name"), 1, 1)).alias("initial")).agg(
+        F.sum("count").alias("births"), F.count("*").alias("rows"))
+    level = F.element_at(F.create_map(*(F.lit(x) for x in (0, "initial", 1, "gender", 3, "decade", 7, "all"))), F.grouping_id().cast("int"))
+    return (lowest.rollup("decade", "gender", "initial")
+            .agg(level.alias("level"), F.sum("births").alias("births"), F.sum("rows").alias("rows"))
+            .select("level", "decade", "gender", "initial", "births", "rows"))
+
+
+def name_spelling_variants_report(spark: SparkSession, root: str) -> DataFrame:
+    return name_spelling_variants(name_counts(spark, root))
+
+
+def birth_subtotals_report(spark: SparkSession, root: str) -> DataFrame:
+    return birth_subtotals(name_counts(spark, root))
+
+
+def weighted_name_preview_report(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Ten names of each year, drawn as often as they were given."""
+    return weighted_sample(name_counts(spark, root), ["year"], "count", 10, seed)

@@ -65,3 +65,31 @@ PREVIEW_SOURCE_SQL = "SELECT name, gender, count, year FROM name_counts"
 COPY_AND_TOTAL_NAMES_SQL = """
 SELECT gender, CAST(sum(count) AS BIGINT) AS total_count FROM name_counts GROUP BY gender
 """
+
+# Two spellings are variants if they agree without the letter at one place, or if one is the other without a letter.
+NAME_SPELLING_VARIANTS_SQL = """
+WITH s AS (
+  SELECT lower(trim(name, ' ')) AS spelling, CAST(coalesce(sum(count), 0) AS BIGINT) AS births
+  FROM name_counts GROUP BY 1 HAVING lower(trim(name, ' ')) <> ''
+), cut AS (
+  SELECT spelling, births, i, substring(spelling, 1, i - 1) || substring(spelling, i + 1) AS rest
+  FROM (SELECT *, unnest(range(1, length(spelling) + 1)) AS i FROM s)
+), pairs AS (
+  SELECT a.spelling AS x, a.births AS bx, b.spelling AS y, b.births AS bz FROM cut a JOIN cut b USING (i, rest) WHERE a.spelling < b.spelling
+  UNION
+  SELECT least(a.spelling, b.spelling), CASE WHEN a.spelling < b.spelling THEN a.births ELSE b.births END,
+         greatest(a.spelling, b.spelling), CASE WHEN a.spelling < b.spelling THEN b.births ELSE a.births END
+  FROM cut a JOIN s b ON a.rest = b.spelling
+)
+SELECT CASE WHEN bz > bx THEN y ELSE x END AS name, CASE WHEN bz > bx THEN x ELSE y END AS variant,
+       greatest(bx, bz) AS births, least(bx, bz) AS variant_births
+FROM pairs
+"""
+
+BIRTH_SUBTOTALS_SQL = """
+WITH n AS (SELECT CAST(floor(year / 10) * 10 AS INT) AS decade, gender, upper(substring(trim(name, ' '), 1, 1)) AS initial, count FROM name_counts)
+SELECT 'initial' AS level, decade, gender, initial, CAST(sum(count) AS BIGINT) AS births, count(*) AS rows FROM n GROUP BY 2, 3, 4
+UNION ALL SELECT 'gender', decade, gender, NULL, CAST(sum(count) AS BIGINT), count(*) FROM n GROUP BY 2, 3
+UNION ALL SELECT 'decade', decade, NULL, NULL, CAST(sum(count) AS BIGINT), count(*) FROM n GROUP BY 2
+UNION ALL SELECT 'all', NULL, NULL, NULL, CAST(sum(count) AS BIGINT), count(*) FROM n
+"""

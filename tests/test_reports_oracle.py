@@ -25,6 +25,8 @@ CASES = [
     (names.name_share_of_year_report, names_sql.NAME_SHARE_OF_YEAR_SQL, None),
     (names.cumulative_name_counts_report, names_sql.CUMULATIVE_NAME_COUNTS_SQL, None),
     (names.dedupe_name_counts_report, names_sql.DEDUPE_NAME_COUNTS_SQL, None),
+    (names.name_spelling_variants_report, names_sql.NAME_SPELLING_VARIANTS_SQL, None),
+    (names.birth_subtotals_report, names_sql.BIRTH_SUBTOTALS_SQL, None),
     (orders.clean_order_records_report, orders_sql.CLEAN_ORDER_RECORDS_SQL, None),
     (orders.delivered_orders_report, orders_sql.DELIVERED_ORDERS_SQL, None),
     (orders.other_orders_report, orders_sql.OTHER_ORDERS_SQL, None),
