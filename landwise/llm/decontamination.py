@@ -6,8 +6,9 @@ contains the whole window contains its rarest shingle, so that one is all the
 prefix that the join needs.  Its place in the window fixes where the window
 would start and end in the document; what fits there is verified word by word.
 
-Items are matched in blocks of bounded size, each sent to all tasks, so
-documents are scanned where they lie and any number of items can be used.
+Windows are matched in blocks of bounded size, each sent to all tasks, so
+documents are scanned where they lie and any number of items can be used.  Items
+with equal windows share them; their ids are attached after the match.
 """
 
 from __future__ import annotations
@@ -44,11 +45,11 @@ def _cut_items(window_words: int):
 
 
 class _Windows:
-    """A block of item windows: their words, items and shingles."""
+    """A block of item windows: their ids, words and shingles."""
 
     def __init__(self, block: pa.Table):
         words = block.column("words").to_pylist()
-        self.items = np.array(block.column("item").to_pylist(), dtype=object)
+        self.ids = block.column("window").to_numpy()
         self.sizes = np.array([len(w) for w in words], dtype=np.int64)
         self.words = np.zeros((len(words), int(self.sizes.max(initial=1))), dtype=np.int64)
         for i, w in enumerate(words):
@@ -123,15 +124,14 @@ def _match(windows: _Windows, prefixes: dict[int, tuple[np.ndarray, np.ndarray,
                 found.append(np.stack([doc, w], axis=1))
             hit = np.flatnonzero(np.cumsum(change[:-1]) > 0)
             ends = np.searchsorted(hit, at)
-            items: list[set[str]] = [set() for _ in range(batch.num_rows)]
-            for doc, w in np.concatenate(found):
-                items[doc].add(windows.items[w])
+            doc, w = np.unique(np.concatenate(found), axis=0).T
             yield pa.RecordBatch.from_arrays([
                 batch.column("id"), batch.column("text_hash"), pa.array(np.diff(at), pa.int64()),
                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(
                     hit - np.repeat(at[:-1], np.diff(ends)), pa.int64())),
-                pa.array([sorted(x) for x in items], pa.list_(pa.string())),
-            ], ["id", "text_hash", "n_words", "hit", "items"])
+                pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(batch.num_rows + 1)), pa.int32()),
+                                         pa.array(windows.ids[w], pa.int64())),
+            ], ["id", "text_hash", "n_words", "hit", "windows"])
 
     return run
 
@@ -155,7 +155,7 @@ def _block_hits(texts: DataFrame, block: pa.Table) -> DataFrame:
         order = np.argsort(rarest, kind="stable")
         prefixes[s] = rarest[order], rows[order], place[order]
     return texts.mapInArrow(_match(windows, prefixes),
-                            f"id {id_type}, text_hash bigint, n_words bigint, hit array<bigint>, items array<string>")
+                            f"id {id_type}, text_hash bigint, n_words bigint, hit array<bigint>, windows array<bigint>")
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -179,16 +179,22 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, id_column: str = "doc_id",
     path = new_run_dir(spark, "item-windows")
     (items.select(F.coalesce(F.col(item_id_column).cast("string"), F.lit("")).alias("item"),
                   F.col(item_text_column).alias("text"))
-     .mapInArrow(_cut_items(window_words), "item string, words array<bigint>").distinct().write.parquet(path))
-    windows = spark.read.parquet(path)
+     .mapInArrow(_cut_items(window_words), "item string, words array<bigint>")
+     .groupBy("words").agg(F.collect_set("item").alias("items"))
+     .withColumn("window", F.monotonically_increasing_id()).write.parquet(f"{path}/windows"))
+    windows = spark.read.parquet(f"{path}/windows")
     blocks = windows.count() // block_windows + 1
     found = None
     for k in range(blocks):
-        hits = _block_hits(texts, windows.where(F.pmod(F.xxhash64("words", "item"), F.lit(blocks)) == k).toArrow())
+        hits = _block_hits(texts, windows.where(F.pmod(F.xxhash64("words"), F.lit(blocks)) == k).select("window", "words").toArrow())
         found = hits if found is None else found.unionByName(hits)
-    return (found.groupBy("id", "text_hash")
+    found.write.parquet(f"{path}/found")
+    found = spark.read.parquet(f"{path}/found")
+    named = (found.select("id", "text_hash", F.explode("windows").alias("window"))
+             .join(windows.select("window", "items"), "window").drop("window"))
+    return (found.drop("windows").unionByName(named, allowMissingColumns=True).groupBy("id", "text_hash")
             .agg(F.max("n_words").alias("n_words"), F.flatten(F.collect_list("hit")).alias("hit"),
-                 F.flatten(F.collect_list("items")).alias("items"))
+                 F.flatten(F.collect_set("items")).alias("items"))
             .select(F.col("id").alias(id_column), "text_hash", "n_words",
                     F.size(F.array_distinct("hit")).cast("bigint").alias("n_hit"),
                     F.array_sort(F.array_distinct("items")).alias("items")))

@@ -48,8 +48,8 @@ def test_equals_brute_force(spark, rows, block):
     docs, items = rows
     d = spark.createDataFrame([(i, t, 0) for i, t in docs], "doc_id bigint, text string, item_id int")
     b = spark.createDataFrame(items, "item_id bigint, text string")
-    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_hits(d, b, block_windows=block).collect()}
-    assert got == {i: brute_force(t, items) for i, t in docs}
+    got = [(r.doc_id, (r.n_words, r.n_hit, r["items"])) for r in benchmark_hits(d, b, block_windows=block).collect()]
+    assert sorted(got) == sorted((i, brute_force(t, items)) for i, t in docs)
 
 
 def test_filter_and_empty_tables(spark, rows):
@@ -65,3 +65,11 @@ def test_filter_and_empty_tables(spark, rows):
     assert sorted(map(str, left)) == sorted(str(r) for r in d.collect() if clean(r.text))
     assert drop_contaminated(d.limit(0), b).collect() == []
     assert drop_contaminated(d, b.limit(0)).count() == d.count()
+
+
+def test_many_equal_items_share_their_windows(spark):
+    # Found in every word of the document; each item still shows in its list.
+    d = spark.createDataFrame([(1, "true " * 500), (2, "False")], "doc_id bigint, text string")
+    b = spark.createDataFrame([(i, "True.") for i in range(3000)], "item_id bigint, text string")
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in benchmark_hits(d, b).collect()}
+    assert got == {1: (500, sorted(map(str, range(3000)))), 2: (0, [])}
