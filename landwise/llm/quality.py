@@ -20,13 +20,21 @@ REPEAT_WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_stop_words", "n_echo_words", "n_lines", "n_dup_lines",
             "n_repeat_words")
 
-# Frequent function words of English, French, German and Spanish.
+# Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch, Polish, Swedish and Turkish.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "is", "that", "for", "it", "was", "with", "as", "by", "on", "are", "this",
     "le", "la", "les", "de", "des", "du", "et", "un", "une", "en", "que", "qui", "dans", "pour", "est", "sur",
     "der", "die", "das", "und", "den", "von", "zu", "mit", "ist", "ein", "eine", "auf", "nicht", "sich", "dem",
     "el", "los", "las", "y", "a", "se", "del", "por", "con", "una", "su", "para", "no", "es", "al",
+    "il", "di", "che", "e", "per", "non", "sono", "della", "i", "gli",
+    "o", "os", "do", "da", "em", "um", "uma", "não", "com", "na", "no",
+    "het", "een", "van", "en", "dat", "niet", "op", "te", "zijn", "voor", "met",
+    "w", "z", "nie", "się", "że", "to", "jest", "od", "po", "przez",
+    "och", "att", "det", "som", "av", "är", "inte", "på", "för", "till",
+    "ve", "bir", "bu", "için", "ile", "da", "çok", "olarak", "daha",
 )
+# Texts with more bytes beyond one per character than this part of their letters use another script.
+OTHER_SCRIPT = 0.3
 
 
 class Threshold(NamedTuple):
@@ -78,17 +86,21 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measures(text: Column) -> Column:
-    """A struct of all measures of a text; a null text counts as empty."""
+    """A struct of all measures of a text; a null text counts as empty.
+
+    ``n_stop_words`` is null for other scripts than Latin, which the list doesn't
+    cover, so rules on it don't apply there."""
     text = F.coalesce(text, F.lit(""))
-    stop_words = [form for w in STOP_WORDS for form in (w, w.capitalize())]
+    stop_words = sorted({form for w in STOP_WORDS for form in (w, w.capitalize())})
 
     def of(words: Column) -> Column:
         lines = F.filter(F.split(text, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+        latin = F.octet_length(text) - F.length(text) <= OTHER_SCRIPT * F.length(text)
         values = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-            "n_stop_words": F.size(F.filter(words, lambda w: w.isin(stop_words))),
+            "n_stop_words": F.when(latin, F.size(F.filter(words, lambda w: w.isin(stop_words)))),
             "n_echo_words": F.size(F.filter(words, lambda w, i: w == F.get(words, i - 1))),
             "n_lines": F.size(lines),
             "n_dup_lines": let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))),
