@@ -70,9 +70,12 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of every document go into a mix of one and a half times all words, and when."""
+    """How many words of every document go into a mix of one and a half times all words, and when.
+
+    Documents come in the order of their first training position, those left out last."""
     return plan(read_table(spark, root, "documents"), cycling_weights(), share=MIX_SHARE).select(
-        "doc_id", "size", "source_size", "target", "taken", "source", "positions")
+        "doc_id", "size", "source_size", "target", "taken", "source", "positions").orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def token_dataset(spark: SparkSession, root: str) -> DataFrame:
