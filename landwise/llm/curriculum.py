@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landwise.llm.columns import unused_name
 from landwise.session import new_run_dir
 
 BUCKET_DOCUMENTS = 10_000
@@ -147,13 +148,13 @@ def in_training_order(docs: DataFrame, planned: DataFrame, id_column: str = "doc
                       source_column: str = "source") -> DataFrame:
     """The documents as often as planned, with all their columns, sorted by position."""
     due_rows = planned.where(F.size("positions") > 0).select(
-        F.col(id_column).alias("_id"), F.col("text_hash").alias("_text"), F.col("source").alias("_source"),
-        F.col("positions").alias("_positions"))
-    rows = docs.withColumn("_hash", F.xxhash64(text_column)).dropDuplicates([id_column, "_hash", source_column])
-    return (rows.join(due_rows, (F.col("_hash") == F.col("_text")) & F.col(id_column).eqNullSafe(F.col("_id"))
-                      & F.col(source_column).eqNullSafe(F.col("_source")))
-            .select(*(docs[c] for c in docs.columns), F.explode("_positions").alias("_position"))
-            .orderBy("_position", id_column).drop("_position"))
+        F.col(id_column).alias("id"), "text_hash", F.col(source_column).alias("source"), "positions")
+    code, position = unused_name(docs, "_code"), unused_name(docs, "_position")
+    rows = docs.withColumn(code, F.xxhash64(text_column)).dropDuplicates([id_column, code, source_column])
+    return (rows.join(due_rows, (rows[code] == due_rows["text_hash"]) & rows[id_column].eqNullSafe(due_rows["id"])
+                      & rows[source_column].eqNullSafe(due_rows["source"]))
+            .select(*(rows[c] for c in docs.columns), F.explode(due_rows["positions"]).alias(position))
+            .orderBy(position, id_column).drop(position))
 
 
 def cycling_weights(weights: tuple[float, ...] = (5.0, 2.0, 1.0), swing: float = 0.5):

@@ -209,6 +209,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_column: str = "doc_i
                       min_percent: int = MIN_HIT_PERCENT) -> DataFrame:
     """The documents that aren't ``contaminated``, with all their columns."""
     bad = benchmark_hits(docs, items, id_column, text_column).where(contaminated(min_percent)).select(
-        F.col(id_column).alias("_bad_id"), F.col("text_hash").alias("_bad_text"))
-    return docs.join(bad, F.col(id_column).eqNullSafe(F.col("_bad_id"))
-                     & (F.xxhash64(text_column) == F.col("_bad_text")), "left_anti")
+        F.col(id_column).alias("bad_id"), F.col("text_hash").alias("bad_text"))
+    return docs.join(bad, docs[id_column].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs[text_column]) == bad["bad_text"]), "left_anti")

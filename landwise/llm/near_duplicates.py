@@ -196,4 +196,5 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """One document of each group of ``near_duplicates``, that of the smallest id,
     with all its columns.  Rows that repeat an id stay or go together."""
     gone = near_duplicates(docs, id_column, text_column, shingle_words, percent).where(~F.col("kept"))
-    return docs.join(gone.select(F.col(id_column).alias("_gone")), F.col(id_column) == F.col("_gone"), "left_anti")
+    gone = gone.select(F.col(id_column).alias("gone"))
+    return docs.join(gone, docs[id_column] == gone["gone"], "left_anti")

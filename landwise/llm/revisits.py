@@ -23,11 +23,11 @@ HEADERS = "array<struct<name:string,value:string>>"
 
 
 def canonical_url(url: Column) -> Column:
-    """One form for URLs that lead to the same page: no scheme, user, "www.",
-    default port, fragment or final slash, and a host in lower case."""
+    """One form for URLs that lead to the same page: no scheme, user, "www." before
+    a whole domain, default port, fragment or final slash, and a host in lower case."""
     parts = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-    host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), r"^www\.|:(80|443)?\z", "")
-    host = F.regexp_replace(host, r"^www\.", "")
+    host = F.regexp_replace(F.lower(F.regexp_extract(url, parts, 1)), r":(80|443)?\z", "")
+    host = F.regexp_replace(host, r"^www\.(?=[^.]+\.)", "")
     rest = F.regexp_replace(F.regexp_extract(url, parts, 2), r"/+(?=\?|\z)", "")
     return F.when(url.rlike(parts), F.concat(host, rest)).otherwise(url)
 
@@ -59,9 +59,10 @@ def _agree(source: Column, revisit: Column) -> Column:
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Find the response that each capture stands for.
 
-    ``captures`` has ``record_id`` (unique), ``url``, ``fetched_at`` (timestamp),
+    ``captures`` has ``record_id``, ``url``, ``fetched_at`` (timestamp),
     ``status``, ``headers`` (array of name and value) and ``payload``.  Of several
     earlier responses at the same time, the one of the largest record id counts.
+    Rows that repeat a record id all stay, with the greatest of its payloads.
 
     Returns one row per capture: ``record_id``, ``url_key``, ``fetched_at``,
     ``state``, ``source_id``, ``headers`` and ``payload``.  States:
@@ -97,6 +98,6 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
         .when(F.col("state") == "resolved", F.col("source.record_id")).alias("source_id"),
         F.when(F.col("state") == "resolved", merged_headers(F.col("source.headers"), F.col("headers")))
         .otherwise(F.col("headers")).alias("headers"))
-    payloads = captures.where(F.col("status") == FULL).select(F.col("record_id").alias("source_id"), "payload")
+    payloads = captures.where(F.col("status") == FULL).groupBy(F.col("record_id").alias("source_id")).agg(F.max("payload").alias("payload"))
     return found.join(payloads, "source_id", "left").select(
         "record_id", "url_key", "fetched_at", "state", "source_id", "headers", "payload")

@@ -38,3 +38,17 @@ def test_empty_tables(spark, tmp_path):
         f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_clashing_columns_stay(spark, tmp_path):
+    text = " ".join(["the rain of spring"] + [f"word{i} and" for i in range(60)])
+    names = ["_quality", "gone", "bad_id", "bad_text", "_code", "_position", "positions", "text_hash", "id", "item_id"]
+    docs = spark.createDataFrame([(1, text, "en", "a", 1, *names), (2, text + " end", "en", "a", 1, *names)],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint, " + ", ".join(f"{n} string" for n in names))
+    spark.createDataFrame([(1, "something else entirely")], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        columns = docs.columns
+        docs = stage(spark, docs, str(tmp_path))
+        assert docs.columns == columns
+        assert {tuple(r)[5:] for r in docs.collect()} == {tuple(names)}
+    assert {r.doc_id for r in corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).collect()} == {1}

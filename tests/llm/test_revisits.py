@@ -11,10 +11,12 @@ SCHEMA = ("record_id bigint, url string, fetched_at timestamp, status int, "
 
 def test_canonical_url(spark):
     same = ["http://Example.com/a/b?x=1", "https://www.example.com:443/a/b/?x=1#top", "//user@EXAMPLE.com:80/a/b?x=1"]
-    other = ["http://example.com/A/b?x=1", "http://example.com:8080/a/b?x=1", "no url", None]
+    other = ["http://example.com/A/b?x=1", "http://example.com:8080/a/b?x=1", "no url", None,
+             "http://www.com/a", "http://www.www.com/a", "http://com/a", "http://www.example.com:8080"]
     df = spark.createDataFrame([(u,) for u in same + other], "u string")
     got = [r[0] for r in df.select(canonical_url(F.col("u"))).collect()]
-    assert got == ["example.com/a/b?x=1"] * 3 + ["example.com/A/b?x=1", "example.com:8080/a/b?x=1", "no url", None]
+    assert got == ["example.com/a/b?x=1"] * 3 + ["example.com/A/b?x=1", "example.com:8080/a/b?x=1", "no url", None,
+                                                "www.com/a", "www.com/a", "com/a", "example.com:8080"]
 
 
 def expected(rows):
@@ -58,3 +60,11 @@ def test_equals_brute_force(spark):
     assert got == expected(rows)
     assert {s for s, *_ in got.values()} == {"response", "resolved", "changed", "missing", "other"}
     assert resolve_revisits(df.limit(0)).collect() == []
+
+
+def test_repeated_record_ids_stay_single_rows(spark):
+    at = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    full = (1, "a/b", at, 200, None, "page", 1, "x")
+    rows = [full, full, (2, "a/b", at + timedelta(hours=3), 304, None, None, 1, "x")]
+    got = [(r.record_id, r.state, r.payload) for r in resolve_revisits(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(got) == [(1, "response", "page"), (1, "response", "page"), (2, "resolved", "page")]
