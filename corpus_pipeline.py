@@ -21,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landwise.llm.columns import unused_name
 from landwise.llm.curriculum import cycling_weights, in_training_order, plan
 from landwise.llm.decontamination import drop_contaminated
 from landwise.llm.near_duplicates import drop_near_duplicates
@@ -32,8 +33,8 @@ from landwise.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    judged = judge(docs, into="_quality")
-    return judged.where(F.size("_quality.failed") == 0).drop("_quality")
+    quality = unused_name(docs, "_quality")
+    return judge(docs, into=quality).where(F.size(f"{quality}.failed") == 0).drop(quality)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,13 @@ def write_token_dataset(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def _with_stored_order(docs: DataFrame) -> DataFrame:
-    """Number the rows of a stored table by file and row; other rows in the order they come."""
+    """Number the rows of a stored table by file and row; other rows in the order they come.
+
+    Spark numbers its files; names alone would sort wrongly beyond 100,000 of them."""
     try:
-        return docs.withColumn("_order", F.struct("_metadata.file_name", "_metadata.row_index"))
+        name = F.col("_metadata.file_name")
+        number = F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("bigint")
+        return docs.withColumn("_order", F.struct(number, name, "_metadata.row_index"))
     except AnalysisException:
         return docs.withColumn("_order", F.monotonically_increasing_id())
 
