@@ -117,11 +117,15 @@ def approx_amount_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataF
     return q.select("restaurant", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
 
 
-def hourly_order_profile(records: DataFrame) -> DataFrame:
+def order_hour() -> F.Column:
+    """Hour of day of an order's time, or null where it is unreadable."""
     text = F.substring_index(F.col("timestamp"), ":", 1)
     value = text.try_cast("int")
-    hour = F.when(text.rlike(HOUR) & (value <= 23), value)
-    return records.groupBy(hour.alias("hour")).agg(
+    return F.when(text.rlike(HOUR) & (value <= 23), value)
+
+
+def hourly_order_profile(records: DataFrame) -> DataFrame:
+    return records.groupBy(order_hour().alias("hour")).agg(
         F.count(F.lit(1)).alias("orders"), _delivered_count().alias("delivered"),
     ).withColumn("delivered_share", F.col("delivered") / F.col("orders"))
 

@@ -187,3 +187,30 @@ SELECT p.item, other_item, n.orders AS item_orders, together, together / n.order
        together / n.orders / (m.orders / (SELECT count(DISTINCT order_id) FROM d)) AS lift
 FROM p JOIN n ON p.item = n.item JOIN n m ON p.other_item = m.item
 """
+
+# Greatest difference between the shares of a file's values and of all earlier files' values
+# up to any number; the job's distances are within 0.01 of these.
+ORDER_FILE_DISTANCES_SQL = f"""
+WITH v AS (
+  SELECT file_name, arrived_at, unnest([
+    {{'measure': 'amount', 'v': CASE WHEN regexp_full_match(amount, '[0-9]{{1,15}}') THEN CAST(amount AS BIGINT) END}},
+    {{'measure': 'ratings', 'v': CASE WHEN regexp_full_match(ratings, '[1-5]') THEN CAST(ratings AS BIGINT) END}},
+    {{'measure': 'hour', 'v': CASE WHEN regexp_full_match(split_part(timestamp, ':', 1), '[0-9]|[01][0-9]|2[0-3]')
+                            THEN CAST(split_part(timestamp, ':', 1) AS BIGINT) END}}], recursive := true)
+  FROM {_CLEAN} c JOIN landing_files USING (file_name)
+), n AS (SELECT file_name, arrived_at, measure, v, count(*) AS n FROM v WHERE v IS NOT NULL GROUP BY ALL),
+files AS (SELECT DISTINCT file_name, arrived_at, measure FROM n),
+steps AS (
+  SELECT f.file_name, f.measure, n.v, sum(n.n) FILTER (WHERE n.file_name = f.file_name) AS own,
+         sum(n.n) FILTER (WHERE n.file_name <> f.file_name) AS earlier
+  FROM files f JOIN n ON n.measure = f.measure AND (n.arrived_at, n.file_name) <= (f.arrived_at, f.file_name)
+  GROUP BY ALL
+), shares AS (
+  SELECT file_name, measure, sum(own) OVER f AS measured, sum(earlier) OVER f AS before,
+         coalesce(sum(own) OVER u, 0) / sum(own) OVER f - coalesce(sum(earlier) OVER u, 0) / sum(earlier) OVER f AS d
+  FROM steps WINDOW f AS (PARTITION BY file_name, measure), u AS (PARTITION BY file_name, measure ORDER BY v)
+)
+SELECT file_name, measure, CAST(any_value(measured) AS BIGINT) AS measured, max(abs(d)) AS distance,
+       1.63 * sqrt(1 / any_value(measured) + 1 / any_value(before)) AS max_usual
+FROM shares WHERE before > 0 GROUP BY ALL
+"""

@@ -36,6 +36,15 @@ def files_under(path: str) -> list[tuple[str, dt.datetime]]:
     return [(name, time) for name, time in names if not any(part[0] in "_." for part in name.split("/"))]
 
 
+def finished_folders(path: str) -> list[str]:
+    """The folders in ``path`` that Spark has written to the end, by name."""
+    fs, p = resolve(path)
+    found = fs.get_file_info(pafs.FileSelector(p, allow_not_found=True))
+    names = sorted(f.base_name for f in found if f.type == pafs.FileType.Directory)
+    done = fs.get_file_info([f"{p}/{name}/_SUCCESS" for name in names])
+    return [join(path, name) for name, mark in zip(names, done, strict=True) if mark.type == pafs.FileType.File]
+
+
 def makedirs(path: str) -> None:
     fs, p = resolve(path)
     fs.create_dir(p, recursive=True)
