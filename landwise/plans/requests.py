@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from landwise.functions.dates import hours_between, utc_day, utc_month
 from landwise.functions.text import fold_spaces_upper, is_blank
 from landwise.operators.latest import latest_by_key
+from landwise.operators.nearest import nearest_places
 from landwise.operators.quantiles import exact_lower_quantile
 from landwise.operators.ranking import top_k_with_ties
 from landwise.schemas import REQUEST_COLUMNS
@@ -370,3 +371,20 @@ def requests_by_channel(current: DataFrame) -> DataFrame:
 
 def requests_by_channel_report(spark: SparkSession, root: str) -> DataFrame:
     return requests_by_channel(_current(spark, root, "source", "status"))
+
+
+def fill_missing_districts(current: DataFrame) -> DataFrame:
+    """For each located request without a district, that of the nearest request that has one.
+
+    Of the requests at one place, the one with the smallest unique_key counts."""
+    located = current.where("lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180 AND NOT (lat = 0 AND long = 0)")
+    missing, known = located.where("council_district IS NULL"), located.where("council_district IS NOT NULL")
+    places = (known.groupBy("lat", "long").agg(F.min(F.struct("unique_key", "council_district")).alias("request"))
+              .select("lat", "long", "request.*"))
+    nearest = nearest_places(missing.select("lat", "long").distinct(), places)
+    return missing.select("unique_key", "lat", "long").join(nearest, ["lat", "long"]).select(
+        "unique_key", F.col("nearest.unique_key").alias("nearest_key"), "nearest.council_district", "distance_m")
+
+
+def fill_missing_districts_report(spark: SparkSession, root: str) -> DataFrame:
+    return fill_missing_districts(_current(spark, root, "lat", "long", "council_district"))

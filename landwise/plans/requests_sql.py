@@ -186,3 +186,21 @@ FROM ({CURRENT_REQUESTS_SQL}) r
 WHERE created_date + INTERVAL 36 HOUR <= (SELECT max(last_updat_date) FROM service_requests)
   AND (close_date IS NULL OR close_date > created_date + INTERVAL 36 HOUR)
 """
+
+# Every request without a district against every place with one.
+NEAREST_DISTRICTS_SQL = f"""
+WITH located AS (
+  SELECT * FROM {_CUR} c WHERE lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180 AND NOT (lat = 0 AND long = 0)
+), places AS (
+  SELECT lat, long, min(unique_key) AS nearest_key, arg_min(council_district, unique_key) AS council_district
+  FROM located WHERE council_district IS NOT NULL GROUP BY 1, 2
+), pairs AS (
+  SELECT r.unique_key, p.nearest_key, p.council_district,
+         2 * 6371008.8 * asin(least(1, sqrt(pow(sin(radians(p.lat - r.lat) / 2), 2)
+           + cos(radians(r.lat)) * cos(radians(p.lat)) * pow(sin(radians(p.long - r.long) / 2), 2)))) AS distance_m
+  FROM located r, places p WHERE r.council_district IS NULL
+)
+SELECT unique_key, arg_min(nearest_key, distance_m) AS nearest_key, arg_min(council_district, distance_m) AS council_district,
+       min(distance_m) AS distance_m
+FROM pairs GROUP BY 1
+"""
