@@ -6,6 +6,9 @@
     python -m landwise route <orders-folder> <delivered-table> <other-table> <quarantine-table> <output-folder>
     python -m landwise ingest <names-folder> <table> <rejects-table> <audit-table> <archive-folder>
     python -m landwise land <folder> <names-table> <delivered-table> <other-table> <rejects-table> <audit-table> <archive-folder> <work-folder> [--run-time t]
+    python -m landwise load-changed <csv-folder> <table> "<column type, ...>"
+    python -m landwise archive <folder> <archive-folder>
+    python -m landwise restore <archive-folder> <output-folder>
     python -m landwise export <table> <output-folder> [--since <column> <time>]
 
 Works the same under ``spark-submit``; the session picks up the cluster's
@@ -24,8 +27,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landwise.plans import jobs, landing, landing_run, models, names, orders, requests
+from landwise.plans.changed_files import load_changed_files
 from landwise.session import build_session, new_run_dir
 from landwise.sinks.files import export_since, write_csv
+from landwise.sinks.shared_archive import archive_once, restore
 from landwise.sources.lines import list_files, read_text_lines
 
 _MODULES = (landing, names, orders, requests, models)
@@ -46,6 +51,25 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> str:
     return f"{args.table}: {jobs.load_csv_table(spark, args.folder, args.table, schema, args.skip_rows)} rows"
 
 
+def _load_changed(spark: SparkSession, args: argparse.Namespace) -> str:
+    schema = spark.createDataFrame([], args.columns).schema
+    report = load_changed_files(spark, args.folder, args.table, schema, new_run_dir(spark, "load-changed"))
+    return "\n".join(f"{r.status}: {r.n} files{f' ({r.reason})' if r.reason else ''}" for r in
+                     report.files.groupBy("status", "reason").agg(F.count("*").alias("n")).orderBy("status", "reason").collect())
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> str:
+    folder = os.path.abspath(args.folder) if "://" not in args.folder else args.folder.rstrip("/")
+    files = list_files(spark, args.folder).select(
+        F.col("file_name").alias("source"), F.concat(F.lit(folder + "/"), "file_name").alias("path"), "arrived_at")
+    total = archive_once(spark, files, args.archive).agg(F.count("*"), F.sum("bytes"), F.sum("new_bytes")).first()
+    return f"{total[0]} files of {total[1] or 0} bytes archived, {total[2] or 0} of them new"
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> str:
+    return f"{restore(spark, args.archive, args.output).count()} files restored"
+
+
 def _route(spark: SparkSession, args: argparse.Namespace) -> str:
     report = jobs.route_with_quarantine(spark, read_text_lines(spark, args.folder), args.delivered, args.other,
                                         args.quarantine, args.output)
@@ -89,6 +113,9 @@ _JOBS = {
     "ingest": (_ingest, "validate, load, audit and archive name files", ("folder", "table", "rejects", "audit", "archive")),
     "land": (_land, "load, route, audit and archive all new files of a landing folder",
              ("folder", "names", "delivered", "other", "rejects", "audit", "archive", "work")),
+    "load-changed": (_load_changed, "load CSV files whose columns have changed into a typed table", ("folder", "table", "columns")),
+    "archive": (_archive, "archive files with shared content stored once", ("folder", "archive")),
+    "restore": (_restore, "write archived files as they were", ("archive", "output")),
     "export": (_export, "write a table as CSV", ("table", "output")),
 }
 

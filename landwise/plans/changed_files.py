@@ -72,7 +72,7 @@ def _compare_values(records: DataFrame, headers: list[list[str]], schema: T.Stru
         return {}, {}
     wanted = records.sparkSession.createDataFrame(examples + unknown, "layout int, at int, name string")
     values = (records.select("layout", F.posexplode("values").alias("at", "value")).where("value IS NOT NULL")
-              .join(F.broadcast(wanted), ["layout", "at"]))
+              .join(wanted, ["layout", "at"]))
     kinds = list({f.dataType for f in schema.fields} & SHAPES.keys())
     wrong = {(r.layout, r.at): {k for i, k in enumerate(kinds) if r[f"k{i}"]} for r in
              values.where("name IS NULL").groupBy("layout", "at")
@@ -139,7 +139,7 @@ def load_changed_files(spark: SparkSession, folder: str, table: str, schema: T.S
                .when(F.size(misfits) > 0, F.concat(F.lit("a value doesn't fit "), F.get(misfits, F.lit(0)))))
     bad = records.groupBy("file").agg(F.min(problem).alias("problem"))
     reason = F.coalesce("reason", "problem")
-    (files.join(F.broadcast(matched), "header").join(bad, "file", "left")
+    (files.join(matched, "header").join(bad, "file", "left")
      .select("file", F.when(reason.isNull(), "loaded").otherwise("refused").alias("status"), reason.alias("reason"), "columns")
      .write.parquet(fs.join(work_dir, "report")))
     report = spark.read.parquet(fs.join(work_dir, "report"))

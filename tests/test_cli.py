@@ -41,3 +41,21 @@ def test_jobs_run_from_paths_and_table_names(spark, tmp_path, capsys):
     assert sorted(os.listdir(f"{folder}/kept/archive")) == ["empty.csv", "yob2000.csv"]
     main(["export", "landwise_cli.n", f"{folder}/exported"])
     assert any(f.endswith(".csv") for f in os.listdir(f"{folder}/exported"))
+
+
+def test_archive_restore_and_changed_columns(spark, tmp_path, capsys):
+    # Made-up files for the test.
+    landed = tmp_path / "in" / "a"
+    landed.mkdir(parents=True)
+    (landed / "1.csv").write_text("Name,N\nAda,1\n", encoding="utf-8")
+    (landed / "2.csv").write_text("n,name\nx,Bo\n", encoding="utf-8")
+    main(["archive", f"{tmp_path}/in", f"{tmp_path}/archive"])
+    main(["restore", f"{tmp_path}/archive", f"{tmp_path}/out"])
+    assert {f: (tmp_path / "out/a" / f).read_bytes() for f in os.listdir(tmp_path / "out/a")} == {
+        f: (landed / f).read_bytes() for f in ("1.csv", "2.csv")}
+    table = f"changed_{tmp_path.name.replace('-', '_')}"
+    main(["load-changed", f"{tmp_path}/in", table, "name string, n bigint"])
+    assert [tuple(r) for r in spark.table(table).collect()] == [("Ada", 1)]
+    out = capsys.readouterr().out
+    assert "2 files of 25 bytes archived, 25 of them new" in out
+    assert "loaded: 1 files" in out and "refused: 1 files (a value doesn't fit n)" in out
