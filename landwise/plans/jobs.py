@@ -400,6 +400,8 @@ def merge_request_batch(spark: SparkSession, state_table: str, batch: DataFrame,
         return
     current = spark.table(state_table).where(F.col("bucket").isin(touched)).select(*cols, "bucket")
     merged = latest_by_key(current.unionByName(incoming), ["unique_key"], ["last_updat_date"])
+    # Few files per bucket: without this, every task would write one into each.
+    merged = merged.hint("rebalance", "bucket")
     version = fs.join(base_location, f"version-{uuid.uuid4().hex[:12]}")
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(version)
     existing = {int(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {state_table}").collect()}
@@ -414,19 +416,34 @@ def merge_request_batch(spark: SparkSession, state_table: str, batch: DataFrame,
     spark.catalog.refreshTable(state_table)
 
 
+def feed_batches(feed: DataFrame, batches: int) -> list[DataFrame]:
+    """Cut a feed read from files into ``batches`` consecutive parts of equal length, in
+    feed order (position in its files).  A part may span files."""
+    ordered = feed.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    # One number per file.
+    sizes = sorted((r._file, r.n) for r in ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect())
+    step = max(1, -(-sum(n for _, n in sizes) // batches))
+    parts, before = [[] for _ in range(batches)], 0
+    for file, n in sizes:
+        for b in range(before // step, (before + n - 1) // step + 1):
+            parts[b].append((file, max(0, b * step - before), min(n, (b + 1) * step - before), n))
+        before += n
+    cut = []
+    for part in filter(None, parts):
+        # Files that lie wholly in the part need no look at positions.
+        wanted = F.col("_file").isin([file for file, start, end, n in part if end - start == n])
+        for file, start, end, n in part:
+            if end - start < n:
+                wanted |= (F.col("_file") == file) & (F.col("_row") >= start) & (F.col("_row") < end)
+        cut.append(ordered.where(wanted).drop("_file", "_row"))
+    return cut
+
+
 def upsert_request_states(spark: SparkSession, feed: DataFrame, state_table: str, base_location: str,
                           batches: int = 4) -> DataFrame:
-    """Merge the feed batch by batch in feed order (position in its files)."""
-    ordered = feed.select("*", F.col("_metadata.file_path").alias("_file"),
-                          F.col("_metadata.row_index").alias("_row"))
-    files = sorted(r._file for r in ordered.select("_file").distinct().collect())
-    sizes = {r._file: r.n for r in ordered.groupBy("_file").agg(F.count(F.lit(1)).alias("n")).collect()}
-    for f in files:
-        step = max(1, -(-sizes[f] // batches))
-        for b in range(batches):
-            batch = ordered.where((F.col("_file") == f) & (F.col("_row") >= b * step)
-                                  & (F.col("_row") < (b + 1) * step))
-            merge_request_batch(spark, state_table, batch, base_location)
+    """Merge the feed in ``batches`` consecutive batches, in feed order, however many files it has."""
+    for batch in feed_batches(feed, batches):
+        merge_request_batch(spark, state_table, batch, base_location)
     return spark.table(state_table).select(*schemas.REQUEST_COLUMNS)
 
 

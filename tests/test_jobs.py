@@ -155,6 +155,15 @@ def test_upsert_request_states_equals_latest_state(spark, duck, sf001):
     assert_same(jobs.upsert_request_states_run(spark, sf001), duck, requests_sql.CURRENT_REQUESTS_SQL)
 
 
+def test_feed_of_many_files_is_merged_in_few_batches(spark, tmp_path):
+    for k in range(7):
+        spark.range(10 * k, 10 * k + k).coalesce(1).write.parquet(str(tmp_path / f"feed/part-{k}"))
+    feed = spark.read.option("recursiveFileLookup", "true").parquet(str(tmp_path / "feed"))
+    parts = [sorted(r.id for r in part.collect()) for part in jobs.feed_batches(feed, 4)]
+    assert [len(part) for part in parts] == [6, 6, 6, 3]
+    assert sum(parts, []) == [10 * k + i for k in range(7) for i in range(k)]
+
+
 def test_request_batch_remerge_changes_nothing(spark, sf001, tmp_path):
     feed = service_requests(spark, sf001)
     spark.sql("CREATE DATABASE IF NOT EXISTS landwise_remerge")
