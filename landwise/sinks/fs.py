@@ -50,6 +50,12 @@ def makedirs(path: str) -> None:
     fs.create_dir(p, recursive=True)
 
 
+def delete_folder(path: str) -> None:
+    """Delete a folder.  Only for folders that the caller wrote itself in the same run."""
+    fs, p = resolve(path)
+    fs.delete_dir(p)
+
+
 def write_text_atomic(path: str, text: str) -> None:
     """Write a small text file so that readers see either the old or the new
     content: write a sibling temporary file, then rename it over the target."""

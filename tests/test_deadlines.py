@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from landwise.streaming.deadlines import deadline_alerts, start_deadline_alerts
+from landwise.streaming.deadlines import deadline_alerts, follow_requests, start_deadline_alerts
 
 SCHEMA = "unique_key string, complaint string, created_date timestamp, last_updat_date timestamp, close_date timestamp"
 START = dt.datetime(2020, 3, 1, tzinfo=dt.timezone.utc)
@@ -45,3 +45,11 @@ def test_alerts_after_restarts(spark, tmp_path, order):
         changes = spark.read.parquet(out)
         assert sorted((r.unique_key, r.complaint, r.raised) for r in changes.collect()) == [
             ("after", "tree", True), ("ends", "tree", False), ("ends", "tree", True), ("late", "loud noise", True), ("late", "noise", True)]
+
+
+def test_very_late_request_is_warned_of(spark):
+    rows = lambda *r: spark.createDataFrame(feed(*r), SCHEMA)
+    known = follow_requests(None, rows(("now", "noise", 0, 40, None)), 36)
+    years = 24 * 365 * 12
+    after = follow_requests(known, rows(("old", "tree", -years, 1 - years, None)), 36).where("raised").collect()
+    assert sorted((r.unique_key, r.changed, r.changes) for r in after) == [("now", False, 1), ("old", True, 1)]
