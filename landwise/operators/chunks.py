@@ -16,7 +16,8 @@ WINDOW = 32
 SMALLEST, LARGEST = 2 << 10, 64 << 10
 # Of the bytes beyond the smallest size, one in 2 ** 13 ends a chunk.
 _CUT_BELOW = np.uint32(1 << (32 - 13))
-READ_BYTES = 4 << 20
+# The hashes of a block take many times its size in memory; where it ends changes no chunk.
+READ_BYTES = 1 << 20
 
 _BYTE_CODES = np.frombuffer(b"".join(hashlib.sha256(bytes([b])).digest()[:4] for b in range(256)), dtype="<u4")
 
